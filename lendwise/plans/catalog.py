@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.operators import catalog, members, requests
+from lendwise.operators import catalog, members, requests, validation
 from lendwise.sources.tables import Tables
 
 
@@ -156,3 +156,13 @@ def book_comments(spark: SparkSession, root: str) -> DataFrame:
 def loan_history_load(spark: SparkSession, root: str) -> DataFrame:
     """The loan extract without repeats and rule-breaking rows."""
     return members.loan_history_load(Tables(spark, root).loans)[0]
+
+
+def constraint_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Every declared-rule violation of the stored tables."""
+    t = Tables(spark, root)
+    names = [
+        "categories", "locations", "books", "users", "loans", "borrow_requests", "return_requests",
+        "registrations", "favorites", "notifications",
+    ]
+    return validation.violations({n: getattr(t, n) for n in names})

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from lendwise.functions.timeutil import DEFAULT_AS_OF
 from lendwise.operators import changes, circulation, membership
@@ -137,7 +138,7 @@ def borrow_decision_processing(spark: SparkSession, root: str) -> DataFrame:
 def return_settlement(spark: SparkSession, root: str) -> DataFrame:
     """Loans closed by return decisions."""
     t = Tables(spark, root)
-    return circulation.return_settlement(t.service_calls, t.return_requests, t.loans, t.books)[0]
+    return circulation.return_settlement(t.service_calls, t.return_requests, t.loans, t.books)[0].drop("user_id")
 
 
 def due_countdown_notices(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -150,3 +151,17 @@ def due_reminder_outbox(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
     """Reminder mail rows for loans due soon or overdue."""
     t = Tables(spark, root)
     return circulation.due_reminder_outbox(t.loans, t.users, t.books, as_of)
+
+
+def derived_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """Unread notifications for the batch's approvals, loans, returns and favorites."""
+    t = Tables(spark, root)
+    _, members = membership.registration_decisions(t.service_calls, t.registrations, t.users)
+    opened, _ = circulation.borrow_decision_processing(t.service_calls, t.borrow_requests, t.books)
+    closed, _ = circulation.return_settlement(t.service_calls, t.return_requests, t.loans, t.books)
+    actions, _, _ = membership.favorite_toggles(t.service_calls, t.favorites, t.users, t.books)
+    calls = t.service_calls.select("call_id", "received_at")
+    welcomes = members.select("request_id", "user_id", F.col("created_at").alias("received_at"))
+    liked = actions.where(F.col("action") == "added").join(calls, "call_id")
+    out = circulation.derived_notifications(welcomes, opened, closed, liked, t.books)
+    return out.select("type", "ref_id", "line_no", "user_id", "book_id", "due_day", "is_read", "created_at")

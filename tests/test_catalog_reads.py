@@ -12,7 +12,7 @@ JOBS = [
     "registration_listing", "member_notifications", "pending_feed", "borrow_request_details",
     "return_request_details", "ongoing_borrow_flags", "user_activity", "card_status_check",
     "card_pickup_reminders", "registration_eligibility", "card_scan_resolution", "favorite_flags",
-    "comment_posting", "book_comments", "loan_history_load",
+    "comment_posting", "book_comments", "loan_history_load", "constraint_validation",
 ]
 
 
