@@ -125,3 +125,27 @@ def isbn_lookup(books: DataFrame) -> DataFrame:
         .groupBy("isbn")
         .agg(F.min_by("title", "book_id").alias("title"), F.min("book_id").alias("book_id"))
     )
+
+
+def upgrade_books_snapshot(books: DataFrame) -> DataFrame:
+    """Bring a books snapshot written by an older release to the current schema.
+
+    Missing text and layout columns (description, pages, position_in_row) are
+    added as NULL. An old numeric deposit_required column cannot be converted
+    and is re-created with its default, TRUE; a boolean column is kept.
+    Upgrading a current snapshot changes nothing.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+
+    target = _parse_datatype_string(SCHEMAS["books"])
+    present = dict(books.dtypes)
+    cols = []
+    for field in target.fields:
+        name = field.name
+        if name == "deposit_required" and name in present and present[name] != "boolean":
+            cols.append(F.lit(True).alias(name))
+        elif name in present:
+            cols.append(F.col(name).cast(field.dataType).alias(name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(name))
+    return books.select(*cols)

@@ -150,3 +150,18 @@ def test_catalog_import_counts(spark, sf001):
     assert copies + result.rejects.count() == cleaned
     assert result.copies.where(F.col("isbn").isNull()).count() == 0
     assert result.admitted_per_upload.agg(F.sum("admitted")).first()[0] == copies
+
+
+def test_catalog_file_decoding():
+    from lendwise.sources.catalog_files import parse_catalog_file
+
+    # Made-up upload files for the test.
+    cp = "title;price\r\nBook €;12\r\n".encode("cp1252")
+    out = parse_catalog_file("a.csv", cp)
+    assert out["title"].tolist() == ["Book €"] and out["price"].tolist() == ["12"]
+    bom = "﻿ Title |Genre\r\nSách hay| Văn học \r\n".encode("utf-8")
+    out = parse_catalog_file("b.csv", bom)
+    assert out["title"].tolist() == ["Sách hay"] and out["genre"].tolist() == [" Văn học "]
+    assert out["isbn"].isna().all()
+    out = parse_catalog_file("c.csv", "name,price\r\nx,1\r\n".encode())
+    assert out["reject_reason"].tolist() == ["no_title_column"]
