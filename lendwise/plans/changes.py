@@ -165,3 +165,16 @@ def derived_notifications(spark: SparkSession, root: str) -> DataFrame:
     liked = actions.where(F.col("action") == "added").join(calls, "call_id")
     out = circulation.derived_notifications(welcomes, opened, closed, liked, t.books)
     return out.select("type", "ref_id", "line_no", "user_id", "book_id", "due_day", "is_read", "created_at")
+
+
+def book_patches(spark: SparkSession, root: str) -> DataFrame:
+    """Copies after book_patch calls."""
+    t = Tables(spark, root)
+    books, _ = changes.book_patches(t.service_calls, t.books, t.locations)
+    return books.select("book_id", "isbn", "title", "status", "location_id", "market_price", "description")
+
+
+def card_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of card_assign calls."""
+    t = Tables(spark, root)
+    return membership.card_assignment(t.service_calls, t.users)[0]

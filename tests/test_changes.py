@@ -284,3 +284,55 @@ def test_title_shelving_and_deletions_match_sequential_model(spark, root):
             want[c["call_id"]] = (True, None)
     got = {r.call_id: (r.deleted, r.reason) for r in changes.book_deletions(spark, root).collect()}
     assert got == want
+
+
+def test_book_patches_match_sequential_model(spark, root):
+    books = {b["book_id"]: dict(b) for b in load(root, "books")}
+    caps = {}
+    for l in load(root, "locations"):
+        cap = l["max_capacity"] if l["max_capacity"] is not None else 50
+        caps[l["location_id"]] = min(cap, caps.get(l["location_id"], cap))
+    fields = ["isbn", "title", "status", "location_id", "market_price", "description"]
+    for c in calls(root, "book_patch"):
+        b = books.get(c["book_id"])
+        if b is None:
+            continue
+        m = c["m"]
+        if "location_id" in m:
+            target = as_int(m["location_id"])
+            if target is not None and target != b["location_id"]:
+                if target == 0 or target not in caps:
+                    continue
+                used = sum(1 for v in books.values() if v["location_id"] == target)
+                if used >= caps[target]:
+                    continue
+        for f in fields:
+            if f in m:
+                v = m[f]
+                if f == "location_id":
+                    v = as_int(v)
+                elif f == "market_price" and v is not None:
+                    v = float(v)
+                b[f] = v
+    got = {r.book_id: tuple(r) for r in changes.book_patches(spark, root).collect()}
+    want = {k: (k,) + tuple(v[f] for f in fields) for k, v in books.items()}
+    assert got == want
+
+
+def test_card_assignment_matches_sequential_model(spark, root):
+    users = {u["user_id"]: dict(u) for u in load(root, "users")}
+    want = {}
+    for c in calls(root, "card_assign"):
+        u = users.get(c["user_id"])
+        serial = c["m"].get("nfc_serial")
+        if u is None:
+            want[c["call_id"]] = (False, "unknown_member")
+        elif serial is None:
+            want[c["call_id"]] = (False, "missing_field")
+        elif any(v["nfc_tag_id"] == serial for v in users.values()):
+            want[c["call_id"]] = (False, "serial_taken")
+        else:
+            u["nfc_tag_id"], u["status"] = serial, "active"
+            want[c["call_id"]] = (True, None)
+    got = {r.call_id: (r.accepted, r.reason) for r in changes.card_assignment(spark, root).collect()}
+    assert got == want
