@@ -149,3 +149,26 @@ def upgrade_books_snapshot(books: DataFrame) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(name))
     return books.select(*cols)
+
+
+def with_default_columns_for(df: DataFrame, name: str, defaults: dict | None = None) -> DataFrame:
+    """Project ``df`` onto table ``name``'s schema; absent columns take ``defaults`` or NULL.
+
+    Columns of ``df`` that the table lacks are kept after the table columns.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+
+    schema = _parse_datatype_string(SCHEMAS[name])
+    defaults = defaults or {}
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns and field.name in defaults:
+            cols.append(F.coalesce(F.col(field.name), F.lit(defaults[field.name])).cast(field.dataType).alias(field.name))
+        elif field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif field.name in defaults:
+            cols.append(F.lit(defaults[field.name]).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    extra = [c for c in df.columns if c not in schema.fieldNames()]
+    return df.select(*cols, *extra)
