@@ -336,3 +336,24 @@ def test_card_assignment_matches_sequential_model(spark, root):
             want[c["call_id"]] = (True, None)
     got = {r.call_id: (r.accepted, r.reason) for r in changes.card_assignment(spark, root).collect()}
     assert got == want
+
+
+def test_card_reissue_first_claim_wins(spark):
+    from lendwise.operators.membership import card_reissue
+
+    # Made-up members and card stock for the test.
+    users = spark.createDataFrame(
+        [(1, "N1", "active"), (2, None, "pending_nfc")], "user_id bigint, nfc_tag_id string, status string"
+    )
+    stock = spark.createDataFrame(
+        [(10, "S10", "L", "available", None), (11, "S11", "L", "assigned", None), (12, "S12", "L", "available", None)],
+        "tag_id bigint, nfc_serial string, label string, status string, created_at timestamp_ntz",
+    )
+    reqs = spark.createDataFrame(
+        [(1, 2, 10), (2, 1, 10), (3, 1, 11), (4, 9, 12), (5, 1, 12)], "seq bigint, user_id bigint, tag_id bigint"
+    )
+    outcome, new_users, new_stock = card_reissue(users, stock, reqs)
+    got = {r.seq: r.reason for r in outcome.collect()}
+    assert got == {1: None, 2: "card_taken", 3: "card_not_available", 4: "unknown_member", 5: None}
+    assert {r.user_id: (r.nfc_tag_id, r.status) for r in new_users.collect()} == {1: ("S12", "active"), 2: ("S10", "pending_nfc")}
+    assert {r.tag_id: r.status for r in new_stock.collect()} == {10: "assigned", 11: "assigned", 12: "assigned"}
