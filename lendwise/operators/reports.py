@@ -23,22 +23,21 @@ def dashboard_kpis(users: DataFrame, books: DataFrame, loans: DataFrame, as_of:
     Income sums ``total_fee`` of loans returned at or after the start of
     ``as_of``'s month, with no upper bound; no such loan gives 0.
     """
-    u = users.agg(
-        F.count(F.lit(1)).alias("total_users"),
-        F.count_if(F.col("status") == "active").alias("active_users"),
+    # One pass over the three tables: tag rows by source and aggregate once.
+    month = month_start(as_of)
+    returned = distinct_loans(loans.where(F.col("return_date") >= month).select("transaction_id", "total_fee"))
+    tagged = (
+        users.select(F.lit("u").alias("src"), "status", F.lit(None).cast("decimal(12,2)").alias("fee"))
+        .unionByName(books.select(F.lit("b").alias("src"), "status", F.lit(None).cast("decimal(12,2)").alias("fee")))
+        .unionByName(returned.select(F.lit("l").alias("src"), F.lit(None).cast("string").alias("status"), F.col("total_fee").alias("fee")))
     )
-    b = books.agg(
-        F.count(F.lit(1)).alias("total_books"),
-        F.count_if(F.col("status") == "borrowed").alias("borrowed_books"),
-    )
-    # Repeated extract rows are exact copies, so filtering before the
-    # de-duplication keeps the result and lets the filter reach the scan.
-    returned = distinct_loans(
-        loans.where(F.col("return_date") >= month_start(as_of)).select("transaction_id", "total_fee")
-    )
-    inc = returned.agg(F.coalesce(F.sum("total_fee"), F.lit(0)).cast("decimal(22,2)").alias("monthly_income"))
-    return side_by_side(u, b, inc).select(
-        "total_users", "active_users", "total_books", "borrowed_books", "monthly_income"
+    src = F.col("src")
+    return tagged.agg(
+        F.count_if(src == "u").alias("total_users"),
+        F.count_if((src == "u") & (F.col("status") == "active")).alias("active_users"),
+        F.count_if(src == "b").alias("total_books"),
+        F.count_if((src == "b") & (F.col("status") == "borrowed")).alias("borrowed_books"),
+        F.coalesce(F.sum(F.when(src == "l", F.col("fee"))), F.lit(0)).cast("decimal(22,2)").alias("monthly_income"),
     )
 
 
