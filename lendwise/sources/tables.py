@@ -172,3 +172,18 @@ def with_default_columns_for(df: DataFrame, name: str, defaults: dict | None = N
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     extra = [c for c in df.columns if c not in schema.fieldNames()]
     return df.select(*cols, *extra)
+
+
+def append_rows(table: DataFrame, rows: DataFrame, name: str, key: str, order: list[str], defaults: dict | None = None) -> DataFrame:
+    """``table`` plus ``rows`` projected onto its schema, with new keys after the current maximum.
+
+    New keys follow ``order`` (a total order over ``rows``); absent columns
+    take ``defaults`` or NULL. Keys are dense: max + 1, max + 2, …
+    """
+    from lendwise.functions.ranking import global_rank
+
+    base = table.agg(F.coalesce(F.max(key), F.lit(0)).alias("_base")).withColumn("_one", F.lit(1))
+    ranked = global_rank(rows.drop(key) if key in rows.columns else rows, [F.col(c).asc() for c in order], "_n")
+    keyed = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(base), "_one").withColumn(key, F.col("_base") + F.col("_n"))
+    shaped = with_default_columns_for(keyed, name, defaults).select(*table.columns)
+    return table.unionByName(shaped)
