@@ -24,3 +24,24 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
 @pytest.mark.parametrize("name", ["book_search_page", "title_groups", "user_activity", "borrow_request_details"])
 def test_matches_sql(spark, sf001, name):
     assert_same(getattr(catalog, name)(spark, sf001), sf001, SQL[name])
+
+
+def test_search_folds_case_but_not_accents(spark):
+    from lendwise.operators.catalog import book_search
+
+    books = spark.createDataFrame(
+        [(1, "SÁCH HAY", None, None, None, 3), (2, "sach", None, None, "a\\b", 4), (3, None, "Lịch Sử", None, None, 3)],
+        "book_id bigint, title string, author string, isbn string, description string, category_id bigint",
+    )
+
+    def ids(q, cat=0):
+        return sorted(r.book_id for r in book_search(books, q, cat).collect())
+
+    assert ids("sách") == [1]
+    assert ids("sach") == [2]
+    assert ids("s_ch") == [1, 2]
+    assert ids("LỊCH sử") == [3]
+    assert ids("a\\b") == [2]
+    assert ids("") == [1, 2, 3]
+    assert ids(None) == [1, 2, 3]
+    assert ids("s%", 3) == [1, 3]
