@@ -1,6 +1,6 @@
 """Change-batch jobs: replay the service-call log against the stored snapshot.
 
-Each job returns the rows its contract names; the full results (new
+Each job returns its per-call or per-row result; the full results (new
 snapshots, rejects, outbox rows) are available from the operator functions
 and written by :mod:`lendwise.plans.publish`.
 """

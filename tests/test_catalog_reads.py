@@ -29,6 +29,7 @@ def test_matches_sql(spark, sf001, name):
 def test_search_folds_case_but_not_accents(spark):
     from lendwise.operators.catalog import book_search
 
+    # Made-up rows for the test.
     books = spark.createDataFrame(
         [(1, "SÁCH HAY", None, None, None, 3), (2, "sach", None, None, "a\\b", 4), (3, None, "Lịch Sử", None, None, 3)],
         "book_id bigint, title string, author string, isbn string, description string, category_id bigint",

@@ -40,6 +40,7 @@ def rows(spark, data):
 
 
 def test_cleaning_edge_cases(spark):
+    # Made-up rows for the test.
     df = rows(spark, [
         dict(upload_id="f.csv", row_no=1, profile="catalog", title=" A ", pages="12.9", price=""),
         dict(upload_id="f.csv", row_no=2, profile="catalog", title="B", pages="abc", price="x"),
@@ -57,6 +58,7 @@ def test_cleaning_edge_cases(spark):
 
 
 def test_location_codes(spark):
+    # Made-up rows for the test.
     df = spark.createDataFrame(
         [("K1-T2-H3",), ("K9-T1-H0",), ("K1-T2",), ("A1",), (None,), ("k1-t2-H4",), ("K2-T3-Hx",)], "c string"
     )
@@ -74,6 +76,7 @@ def test_location_codes(spark):
 
 
 def test_admission_stops_at_cap(spark):
+    # Made-up rows for the test.
     books = spark.createDataFrame([(i, 7) for i in range(1, 50)], "book_id bigint, location_id bigint")
     shelved = spark.createDataFrame(
         [("f", 3, "Khu A", "Ke 1", 1), ("f", 1, "Khu A", "Ke 1", 1), ("g", 1, "Khu A", "Ke 1", 1), ("f", 2, "Khu B", "Ke 1", 1)],
@@ -88,6 +91,7 @@ def test_admission_stops_at_cap(spark):
 
 
 def test_isbn_check_digits(spark):
+    # Made-up rows for the test.
     df = spark.createDataFrame([("030640615",), ("000000000",)], "d string")
     got = [r[0] for r in df.select(ingest.isbn13_from_digits(F.col("d"))).collect()]
     assert got == ["978-0-3064-0615-7", "978-0-0000-0000-2"]
@@ -112,6 +116,7 @@ def test_isbn_assignment_laws(spark, sf001):
 
 
 def test_isbn_assignment_redraws_clashes(spark):
+    # Made-up rows for the test.
     copies = spark.createDataFrame([("f", 1, 1), ("f", 2, 1)], "upload_id string, row_no int, copy_no int")
     first = ingest.isbn_assignment(copies, spark.createDataFrame([], "isbn string")).collect()
     taken = spark.createDataFrame([(r.isbn,) for r in first], "isbn string")
@@ -121,6 +126,7 @@ def test_isbn_assignment_redraws_clashes(spark):
 
 
 def test_quantity_expansion(spark):
+    # Made-up rows for the test.
     df = rows(spark, [
         dict(upload_id="q.xlsx", row_no=1, profile="quantity", title="A", market_price="10", quantity="3"),
         dict(upload_id="q.xlsx", row_no=2, profile="quantity", title="B", market_price="10", quantity=""),

@@ -27,6 +27,7 @@ def test_constraint_split_keeps_every_row_once(spark, odd):
 
 def test_recommendation_upsert_keeps_old_rows(spark, sf001):
     stored = fresh("stored")
+    # Made-up rows for the test.
     spark.createDataFrame([(999999, [1, 2])], "book_id bigint, recommended_ids array<bigint>").write.parquet(stored)
     out = fresh("recs")
     publish.recommendation_refresh(spark, sf001, stored, out)
