@@ -178,3 +178,10 @@ def card_assignment(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of card_assign calls."""
     t = Tables(spark, root)
     return membership.card_assignment(t.service_calls, t.users)[0]
+
+
+def circulation_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Line effects of borrow and return decisions applied together in call order."""
+    t = Tables(spark, root)
+    effects, _ = circulation.circulation_batch(t.service_calls, t.borrow_requests, t.return_requests, t.loans, t.books)
+    return effects

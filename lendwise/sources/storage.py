@@ -42,13 +42,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint and return the re-read frame.
+    """Materialise ``df`` as a Parquet table in the shared work folder and return it re-read.
 
     Used by iterative jobs so that each round starts from stored data rather
-    than re-running every earlier round after an executor loss.
+    than re-running every earlier round after an executor loss. A written
+    table (unlike an RDD checkpoint) gives the optimizer its real size, so
+    size estimates do not compound from round to round.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_snapshot(df: DataFrame, path: str, mode: str = "errorifexists") -> str:

@@ -357,3 +357,62 @@ def test_card_reissue_first_claim_wins(spark):
     assert got == {1: None, 2: "card_taken", 3: "card_not_available", 4: "unknown_member", 5: None}
     assert {r.user_id: (r.nfc_tag_id, r.status) for r in new_users.collect()} == {1: ("S12", "active"), 2: ("S10", "pending_nfc")}
     assert {r.tag_id: r.status for r in new_stock.collect()} == {10: "assigned", 11: "assigned", 12: "assigned"}
+
+
+def test_circulation_batch_matches_sequential_model(spark, root):
+    books = {b["book_id"]: dict(b) for b in load(root, "books")}
+    loans = {}
+    for row in load(root, "loans"):
+        loans[row["transaction_id"]] = dict(row)
+    next_tid = max(loans) + 1
+    breqs = {r["request_id"]: dict(r) for r in load(root, "borrow_requests")}
+    rreqs = {r["request_id"]: dict(r) for r in load(root, "return_requests")}
+    decided = set()
+    want = []
+    for c in calls(root, "borrow_decision", "return_decision"):
+        status = c["m"].get("status")
+        if c["kind"] == "borrow_decision":
+            req = breqs.get(c["request_id"])
+            if status not in ("approved", "rejected") or req is None or c["request_id"] in decided:
+                continue
+            decided.add(c["request_id"])
+            if status == "rejected" or req["status"] == "approved":
+                continue
+            taken = []
+            for isbn in req["isbns"]:
+                free = sorted(b for b, v in books.items() if v["isbn"] == isbn and v["status"] == "available" and b not in taken)
+                if not free:
+                    taken = None
+                    break
+                taken.append(free[0])
+            if taken is None:
+                continue
+            for line_no, b in enumerate(taken, 1):
+                books[b]["status"] = "borrowed"
+                loans[next_tid] = {"user_id": req["user_id"], "book_id": b, "status": "ongoing",
+                                   "due_date": c["received_at"] + __import__("datetime").timedelta(days=14)}
+                want.append((c["call_id"], line_no, "opened", b, None))
+                next_tid += 1
+        else:
+            req = rreqs.get(c["request_id"])
+            if status not in ("approved", "rejected") or req is None:
+                continue
+            fire = status == "approved" and req["status"] != "approved"
+            req["status"] = status
+            if not fire:
+                continue
+            for line_no, isbn in enumerate(req["isbns"], 1):
+                open_loans = sorted(
+                    t for t, l in loans.items()
+                    if l["status"] == "ongoing" and l["user_id"] == req["user_id"]
+                    and l["book_id"] in books and books[l["book_id"]]["isbn"] == isbn
+                )
+                if not open_loans:
+                    continue
+                t = open_loans[0]
+                loans[t]["status"] = "completed"
+                books[loans[t]["book_id"]]["status"] = "available"
+                want.append((c["call_id"], line_no, "closed", loans[t]["book_id"], t))
+    got = changes.circulation_batch(spark, root).collect()
+    got = sorted((r.call_id, r.line_no, r.action, r.book_id, r.transaction_id) for r in got)
+    assert got == sorted(want, key=lambda x: (x[0], x[1], x[2], x[3], x[4] or 0))
