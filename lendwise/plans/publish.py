@@ -106,6 +106,7 @@ def change_batch(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     notifications, read_rejects = membership.notification_read_marks(calls, t.notifications, t.users)
     _, favorites, favorite_rejects = membership.favorite_toggles(calls, t.favorites, t.users, t.books)
     comments, comment_rejects = members.comment_posting(calls, t.users, t.books)
+    mails = membership.member_outbox(calls, t.registrations, t.users)
     return publish(
         spark,
         {
@@ -121,6 +122,7 @@ def change_batch(spark: SparkSession, root: str, out: str) -> dict[str, int]:
             "favorite_rejects": favorite_rejects,
             "comments": comments,
             "comment_rejects": comment_rejects,
+            "outbox": mails,
         },
         out,
     )
