@@ -416,3 +416,18 @@ def test_circulation_batch_matches_sequential_model(spark, root):
     got = changes.circulation_batch(spark, root).collect()
     got = sorted((r.call_id, r.line_no, r.action, r.book_id, r.transaction_id) for r in got)
     assert got == sorted(want, key=lambda x: (x[0], x[1], x[2], x[3], x[4] or 0))
+
+
+SQL_CHECKED = [
+    "unshelved_purge", "card_locks", "payment_reconciliation", "notification_read_marks", "borrow_request_intake",
+    "return_request_intake", "due_countdown_notices", "due_reminder_outbox", "location_additions",
+    "location_deletions", "book_deletions",
+]
+
+
+@pytest.mark.parametrize("name", SQL_CHECKED)
+def test_change_jobs_match_sql(spark, odd, name):
+    from lendwise.plans.oracles import reference_sql
+    from oracle import assert_same
+
+    assert_same(getattr(changes, name)(spark, odd), odd, reference_sql()[name])
