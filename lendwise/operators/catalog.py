@@ -14,12 +14,6 @@ from pyspark.sql import functions as F
 from lendwise.functions.ranking import global_rank, rank_within
 from lendwise.functions.text import search_match, shelf_label
 
-CATEGORY_STRUCT = "struct<category_id:bigint,name:string,description:string>"
-LOCATION_STRUCT = (
-    "struct<location_id:bigint,zone_name:string,shelf_id:string,level_number:int,max_capacity:int>"
-)
-
-
 def category_listing(categories: DataFrame) -> DataFrame:
     """The category table exactly as stored (no trimming or merging of look-alike names)."""
     return categories.select("category_id", "name", "description")

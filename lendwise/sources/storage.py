@@ -12,7 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -72,20 +71,3 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
     """
     kept = target.join(updates.select(*keys).distinct(), keys, "left_anti")
     return kept.unionByName(updates.select(*target.columns))
-
-
-def with_default_columns(df: DataFrame, schema_ddl: str, defaults: dict | None = None) -> DataFrame:
-    """Project ``df`` onto a table schema, filling absent columns with defaults or NULL."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    schema = _parse_datatype_string(schema_ddl)
-    defaults = defaults or {}
-    cols = []
-    for field in schema.fields:
-        if field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        elif field.name in defaults:
-            cols.append(F.lit(defaults[field.name]).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
