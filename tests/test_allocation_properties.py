@@ -1,0 +1,40 @@
+"""Property test: round-based all-or-nothing allocation equals processing requests one by one."""
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from lendwise.operators.circulation import allocate_requests
+
+ISBNS = ["A", "B", "C"]
+
+requests = st.lists(st.lists(st.sampled_from(ISBNS), min_size=1, max_size=4), min_size=1, max_size=12)
+stocks = st.fixed_dictionaries({i: st.integers(min_value=0, max_value=4) for i in ISBNS})
+
+
+def sequential(reqs, stock):
+    left = dict(stock)
+    ok = {}
+    for call_id, lines in enumerate(reqs, 1):
+        need = {i: lines.count(i) for i in set(lines)}
+        if all(left[i] >= n for i, n in need.items()):
+            for i, n in need.items():
+                left[i] -= n
+            ok[call_id] = True
+        else:
+            ok[call_id] = False
+    return ok
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(reqs=requests, stock=stocks, parts=st.integers(min_value=1, max_value=5))
+def test_rounds_match_sequential_allocation(spark, reqs, stock, parts):
+    demand_rows = [
+        (call_id, isbn, lines.count(isbn)) for call_id, lines in enumerate(reqs, 1) for isbn in set(lines)
+    ]
+    demand = spark.createDataFrame(demand_rows, "call_id bigint, isbn string, qty bigint").repartition(parts)
+    stock_df = spark.createDataFrame(list(stock.items()), "isbn string, stock bigint")
+    got = {r.call_id: r.ok for r in allocate_requests(demand, stock_df).collect()}
+    want = sequential(reqs, stock)
+    assert got == want
+    used = {i: sum(lines.count(i) for c, lines in enumerate(reqs, 1) if got[c]) for i in ISBNS}
+    assert all(used[i] <= stock[i] for i in ISBNS)
