@@ -126,3 +126,47 @@ def change_batch(spark: SparkSession, root: str, out: str) -> dict[str, int]:
         },
         out,
     )
+
+
+def zone_normalisation(spark: SparkSession, root: str, out: str) -> dict[str, int]:
+    """Write the locations snapshot with bare zone letters spelled out."""
+    from lendwise.operators import catalog
+
+    return publish(spark, {"locations": catalog.zone_normalisation(Tables(spark, root).locations)}, out)
+
+
+def registration_eligibility(spark: SparkSession, root: str, out: str) -> dict[str, int]:
+    """Write the eligibility outcomes and the registrations snapshot without the removed rejected requests."""
+    t = Tables(spark, root)
+    outcome = members.registration_eligibility(t.service_calls, t.users, t.registrations)
+    removed = outcome.where(F.col("removed_request_id").isNotNull()).select(F.col("removed_request_id").alias("request_id"))
+    return publish(
+        spark, {"eligibility": outcome, "registrations": t.registrations.join(removed, "request_id", "left_anti")}, out
+    )
+
+
+def due_notices(spark: SparkSession, root: str, out: str, as_of: str = DEFAULT_AS_OF) -> dict[str, int]:
+    """Append this run's countdown notices to notifications (unread) and write the reminder outbox."""
+    from lendwise.functions.ranking import global_rank
+    from lendwise.operators import circulation
+
+    t = Tables(spark, root)
+    notices = circulation.due_countdown_notices(t.loans, t.users, t.books, t.notifications, as_of)
+    base = t.notifications.agg(F.coalesce(F.max("notification_id"), F.lit(0)).alias("_b")).withColumn("_one", F.lit(1))
+    days = F.when(F.col("type") == "due_countdown_3d", F.lit(3)).otherwise(F.lit(1))
+    rows = (
+        global_rank(notices, [F.col("transaction_id").asc(), F.col("type").asc()], "_n")
+        .withColumn("_one", F.lit(1))
+        .join(F.broadcast(base), "_one")
+        .select(
+            (F.col("_b") + F.col("_n")).alias("notification_id"),
+            "user_id",
+            F.lit("Due date reminder").alias("title"),
+            F.format_string("'%s' is due in %d day(s), on %s.", F.col("book_title"), days, F.date_format("due_day", "dd/MM/yyyy")).alias("content"),
+            "type",
+            F.lit(False).alias("is_read"),
+            F.lit(as_of).cast("timestamp_ntz").alias("created_at"),
+        )
+    )
+    reminders = circulation.due_reminder_outbox(t.loans, t.users, t.books, as_of)
+    return publish(spark, {"notifications": t.notifications.unionByName(rows), "reminder_outbox": reminders}, out)

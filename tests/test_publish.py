@@ -39,3 +39,22 @@ def test_change_batch_publishes(spark, sf001):
     out = fresh("changes")
     counts = publish.change_batch(spark, sf001, out)
     assert counts["books"] == spark.read.parquet(f"{sf001}/books.parquet").count()
+
+
+def test_due_notices_are_not_repeated_after_storing(spark, sf001):
+    from lendwise.operators import circulation
+    from lendwise.sources.tables import Tables
+
+    out = fresh("notices")
+    publish.due_notices(spark, sf001, out)
+    t = Tables(spark, sf001)
+    stored = spark.read.parquet(f"{out}/notifications.parquet")
+    again = circulation.due_countdown_notices(t.loans, t.users, t.books, stored)
+    assert again.count() == 0
+
+
+def test_eligibility_removes_only_superseded_requests(spark, sf001):
+    out = fresh("elig")
+    counts = publish.registration_eligibility(spark, sf001, out)
+    removed = spark.read.parquet(f"{out}/eligibility.parquet").where("removed_request_id IS NOT NULL").count()
+    assert counts["registrations"] == spark.read.parquet(f"{sf001}/registrations.parquet").count() - removed
