@@ -96,12 +96,19 @@ def _duplicates(df: DataFrame, cols: list[str]) -> DataFrame:
 def violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Every (table_name, row_key, rule, column_name) breaking a declared rule."""
     parts = []
-    for t, cols in NOT_NULL.items():
-        for c in cols:
-            parts.append(_rows(tables[t].where(F.col(c).isNull()), t, "not_null", c))
-    for t, limits in MAX_LENGTH.items():
-        for c, n in limits.items():
-            parts.append(_rows(tables[t].where(F.char_length(c) > n), t, "max_length", c))
+    # Row-level rules: one pass per table, every broken rule as an element of an exploded array.
+    for t in sorted(set(NOT_NULL) | set(MAX_LENGTH)):
+        checks = [
+            F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name")))
+            for c in NOT_NULL.get(t, [])
+        ] + [
+            F.when(F.char_length(c) > n, F.struct(F.lit("max_length").alias("rule"), F.lit(c).alias("column_name")))
+            for c, n in MAX_LENGTH.get(t, {}).items()
+        ]
+        broken = tables[t].select(
+            row_key(t).alias("row_key"), F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("v")
+        )
+        parts.append(broken.select(F.lit(t).alias("table_name"), "row_key", "v.rule", "v.column_name"))
     for t, key in KEYS.items():
         parts.append(_rows(_duplicates(tables[t], [key]), t, "unique", key))
     for t, cols in UNIQUE.items():
