@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.llm.components import connected_components
@@ -29,6 +29,8 @@ from lendwise.sources.storage import cut_lineage
 
 #: Slots of the frequency table; its size does not depend on the data.
 SLOT_BITS = 18
+#: So many of the largest groups of equal sets are known to every task.
+LARGEST_GROUPS = 10_000
 _CHUNK = 1 << 12
 
 
@@ -36,21 +38,37 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def shingle_frequencies(docs: DataFrame, text: str, size: int) -> np.ndarray:
-    """Number of documents per slot of shingle hashes, counted over all documents."""
+def _fingerprint(shingles: np.ndarray) -> bytes:
+    """Equal for equal sets only."""
+    return mix(shingles).sum().tobytes() + mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum().tobytes()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _survey(docs: DataFrame, size: int) -> DataFrame:
+    """Size and fingerprint of every document's set, and rows with each task's count of shingles per slot."""
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["id", "n", "mark", "chunk", "counts"]
         total = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
-            for _, shingles in shingle_sets(batch.column(0), size):
+            sizes, marks = [], []
+            for _, shingles in shingle_sets(batch.column(1), size):
                 np.add.at(total, _slots(shingles), 1)
-        chunks = [c.tolist() for c in total.reshape(-1, _CHUNK)] if total.any() else []
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(chunks)), pa.int32()), pa.array(chunks, pa.list_(pa.int64()))], ["chunk", "counts"])
+                sizes.append(len(shingles))
+                marks.append(_fingerprint(shingles))
+            none = [None] * len(sizes)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), pa.array(none, pa.int32()), pa.array(none, pa.list_(pa.int64()))], names)
+        chunks = total.reshape(-1, _CHUNK).tolist() if total.any() else []
+        none = [None] * len(chunks)
+        yield pa.RecordBatch.from_arrays([pa.array(none, pa.int64()), pa.array(none, pa.int64()), pa.array(none, pa.binary()), pa.array(range(len(chunks)), pa.int32()), pa.array(chunks, pa.list_(pa.int64()))], names)
+
+    return docs.mapInArrow(survey, "id long, n long, mark binary, chunk int, counts array<bigint>")
 
-    parts = docs.select(text).mapInArrow(count, "chunk int, counts array<bigint>")
-    sums = parts.select("chunk", F.posexplode("counts").alias("at", "n")).groupBy("chunk", "at").agg(F.sum("n").alias("n")).where("n > 0")
+
+def _frequencies(survey: DataFrame) -> np.ndarray:
+    """Documents per slot of shingle hashes, over the whole corpus; the table has a fixed size."""
+    counts = survey.where("chunk IS NOT NULL").select("chunk", F.posexplode("counts").alias("at", "n"))
+    rows = counts.groupBy((F.col("chunk") * _CHUNK + F.col("at")).alias("slot")).agg(F.sum("n").alias("n")).where("n > 0").toPandas()
     out = np.zeros(1 << SLOT_BITS, np.int64)
-    rows = sums.select((F.col("chunk") * _CHUNK + F.col("at")).alias("slot"), "n").toPandas()
     out[rows["slot"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
     return out
 
@@ -88,29 +106,28 @@ def prefix_signatures(shingles: np.ndarray, counts: np.ndarray, limit: float, pe
     return np.concatenate(keys), np.concatenate(before)
 
 
-def _profiles(docs: DataFrame, id_col: str, text: str, size: int, percent: int) -> DataFrame:
-    """Per document: size and fingerprint of its set, and its index keys."""
-    frequencies = shingle_frequencies(docs, text, size)
+def _index(docs: DataFrame, size: int, percent: int, frequencies: np.ndarray, copied: dict[bytes, int]) -> DataFrame:
+    """Index keys of the documents. Of sets in ``copied``, only the document named there has keys."""
     limit = 2 * frequencies.mean() + 50
-    table = docs.sparkSession.sparkContext.broadcast(frequencies)
+    shared = docs.sparkSession.sparkContext.broadcast((frequencies, copied))
 
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, known = shared.value
         for batch in batches:
-            sizes, marks, keys, before = [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for _, shingles in shingle_sets(batch.column(1), size):
-                sizes.append(len(shingles))
-                marks.append(mix(shingles).sum().tobytes() + mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum().tobytes())
-                k, b = prefix_signatures(shingles, table.value[_slots(shingles)], limit, percent) if len(shingles) else (keys[0], before[0])
-                keys.append(k)
-                before.append(b)
-            ends = np.cumsum([0, *map(len, keys[1:])])
-            items = pa.StructArray.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(before), pa.int32())], ["key", "skip"])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items)],
-                ["id", "n", "mark", "keys"],
-            )
-
-    return docs.select(F.col(id_col).cast("long").alias("id"), text).mapInArrow(profile, "id long, n long, mark binary, keys array<struct<key: bigint, skip: int>>")
+            ids, texts = batch.column(0).to_pylist(), batch.column(1)
+            owners, sizes, keys, skips = [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for row, shingles in shingle_sets(texts, size):
+                if len(shingles) and known.get(_fingerprint(shingles), ids[row]) == ids[row]:
+                    key, skip = prefix_signatures(shingles, counts[_slots(shingles)], limit, percent)
+                    keys.append(key)
+                    skips.append(skip)
+                    owners.append(ids[row])
+                    sizes.append(len(shingles))
+            times = [len(k) for k in keys[1:]]
+            columns = np.concatenate(keys).view(np.int64), np.repeat(np.array(owners, np.int64), times), np.repeat(np.array(sizes, np.int32), times), np.concatenate(skips).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "n", "skip"])
+
+    return docs.where("id IS NOT NULL").mapInArrow(index, "key long, id long, n int, skip int")
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
@@ -137,18 +154,23 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "
     can be reached over links, for every row of ``docs``. Words are separated by
     ASCII white space and compared without the case of A-Z. A text shorter than
     one shingle counts as one; null and blank texts are similar to nothing. Rows
-    that repeat an id are one document with several texts. A row without an id
-    gets no component. Other columns of ``docs`` are not looked at.
+    that repeat an id are grouped each by its own text. A row without an id gets
+    no component. Other columns of ``docs`` are not looked at.
     """
     ship_library(docs.sparkSession)
-    profiles = cut_lineage(_profiles(docs, id_col, text, size, percent))
-    known = profiles.where("id IS NOT NULL AND n > 0")
-    # Equal sets are one node, named by its smallest id.
-    nodes = known.groupBy("mark").agg(F.min("id").alias("node"), F.min_by(F.struct("n", "keys"), "id").alias("of"))
-    indexed = nodes.select("node", "of.n", F.explode("of.keys").alias("k")).select("k.key", "node", "n", "k.skip")
-    shared = indexed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("key")
-    members = cut_lineage(indexed.join(shared, "key"))
-    sets = cut_lineage(_sets(docs.select(F.col(id_col).cast("long").alias("node"), text).join(members.select("node").distinct(), "node"), size))
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
+    survey = cut_lineage(_survey(docs, size))
+    profiles = survey.where("mark IS NOT NULL").select("id", "n", "mark")
+    # Equal sets are one node, named by its smallest id. The largest groups of copies never reach the index.
+    nodes = profiles.where("id IS NOT NULL AND n > 0").groupBy("mark").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
+    copied = {bytes(r.mark): r.node for r in nodes.where("copies > 1").orderBy(F.desc("copies"), "node").limit(LARGEST_GROUPS).collect()}
+    index = _index(docs, size, percent, _frequencies(survey), copied)
+    met = index.withColumn("m", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("m > 1")
+    node_of = profiles.join(nodes, "mark").select("id", "node").distinct()
+    members = cut_lineage(met.join(node_of, "id").select("key", "node", "n", "skip").distinct())
+    several = members.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
+    wanted = members.join(several, "key", "left_semi").select(F.col("node").alias("id")).distinct()
+    sets = cut_lineage(_sets(docs.join(wanted, "id"), size))
 
     links = tested = None
     labels = members.select("node", F.col("node").alias("component")).limit(0)
@@ -181,6 +203,4 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "
             break
 
     grouped = nodes.select("mark", "node").join(labels, "node", "left").select("mark", F.coalesce("component", "node").alias("component_id"))
-    # An id with several texts joins the groups of all of them.
-    out = profiles.join(grouped, "mark", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.expr("IF(id IS NULL, NULL, coalesce(component_id, id))").alias("component_id"))
-    return out
+    return profiles.join(grouped, "mark", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.expr("IF(id IS NULL, NULL, coalesce(component_id, id))").alias("component_id"))
