@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import ngram_join, personal_data, quality, templates
+from lendwise.llm import licenses, neighbours, ngram_join, personal_data, quality, segmentation, sharding, templates, url_filter
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +37,44 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(F.filter("strict", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
     digest = F.sha2(personal_data.span_text("strict").cast("binary"), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), personal_data.span_text("spans").alias("spans"))
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two different random subword segmentations of every document, for training with subword regularisation."""
+    return segmentation.encode_samples(table(spark, folder, "documents"), vocabulary_file())
+
+
+def vocabulary_file(folder: str | None = None) -> bytes:
+    """The SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.find_notices(table(spark, folder, "documents"), spark.createDataFrame(licenses.NOTICES, "license string, text string"))
+
+
+#: Hosts and paths that the crawl may or may not use.
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by rule or by what its aliases are."""
+    pages = table(spark, folder, "pages")
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return url_filter.judge_pages(pages, rules, url_filter.page_links(pages))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in 40 shuffled shards, and its shard if there were 41."""
+    text = F.col("text").cast("binary")
+    rows = table(spark, folder, "documents").select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = sharding.shuffle_into_shards(rows, "doc_id", "size", 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", sharding.shard_of("doc_id", 41).alias("grown_shard"))

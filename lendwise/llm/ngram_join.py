@@ -204,3 +204,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "
 
     grouped = nodes.select("mark", "node").join(labels, "node", "left").select("mark", F.coalesce("component", "node").alias("component_id"))
     return profiles.join(grouped, "mark", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.expr("IF(id IS NULL, NULL, coalesce(component_id, id))").alias("component_id"))
+
+
+def keep_first_of_groups(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose id names their group, and rows without an id; repeated rows stay once."""
+    dropped = groups.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct()
+    repeated = groups.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col)
+    first = docs.join(dropped, id_col, "left_anti")
+    once = first.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
+    return first.join(repeated, id_col, "left_anti").unionByName(once).select(docs.columns)
