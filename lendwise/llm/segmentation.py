@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from lendwise.llm.words import hash_spans, mix, text_slices
 from lendwise.sources.shipping import ship_library
 
+#: Alternatives of a word that are less likely than this count as none.
+LEAST = 1e-9
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -139,29 +141,81 @@ class Lattice:
         share = np.cumsum(np.exp(self.log_share))
         self.upper = share - np.repeat(share[heads] - np.exp(self.log_share[heads]) - np.arange(len(heads)), counts)
         self.upper[heads + counts - 1] = np.arange(1, len(heads) + 1)
+        self.first = np.append(heads, len(target))
 
-    def draw(self, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """A random segmentation per word: all pieces; then by word their start, number, log-probability and a mark of their own."""
+    def draw(self, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """A random segmentation per word: the edges of all, last piece first; then by word their start, number and log-probability."""
         # Equal words one after the other read the same part of the lattice.
         order = np.argsort(words)
         node, keys, left, steps = self.end[words[order]], keys[order], np.arange(len(words)), []
-        number, log_p, mark = np.zeros(len(words), np.int64), np.zeros(len(words)), np.zeros(len(words), np.uint64)
+        number, log_p = np.zeros(len(words), np.int64), np.zeros(len(words))
         while len(left):
-            edge = np.searchsorted(self.upper, node + uniform(keys) * (1 - 2.0**-20), "right")
+            edge = np.searchsorted(self.upper, node + uniform(keys), "right")
+            edge = np.minimum(edge, self.first[node + 1] - 1)
             steps.append((left, edge))
             number[left] += 1
             log_p[left] += self.log_share[edge]
-            mark[left] += mix(edge + 1)
             node = self.back[edge]
             more = np.flatnonzero(node >= 0)
             left, node, keys = left[more], node[more], keys[more] + _STEP
-        ends, pieces = np.cumsum(number), np.zeros(number.sum(), np.int32)
+        starts, edges = np.cumsum(number) - number, np.zeros(number.sum(), np.int32)
         for k, (which, edge) in enumerate(steps):
-            pieces[ends[which] - 1 - k] = self.piece[edge]
-        out = [np.empty_like(x) for x in (number, number, log_p, mark)]
-        for target, value in zip(out, (ends - number, number, log_p, mark)):
+            edges[starts[which] + k] = edge
+        out = [np.empty_like(x) for x in (number, number, log_p)]
+        for target, value in zip(out, (starts, number, log_p)):
             target[order] = value
-        return pieces, *out
+        return edges, *out
+
+    def without(self, word: int, paths: list[list[int]]) -> tuple[float, list]:
+        """Probability of the segmentations of a word other than ``paths``, and the weights of edges that avoid them."""
+        nodes, own = [(int(self.end[word]), paths, 0)], []
+        for node, through, depth in nodes:
+            taken: dict[int, list] = {}
+            for path in through:
+                taken.setdefault(path[depth], []).append(path)
+            own.append({})
+            for edge, some in taken.items():
+                own[-1][edge] = len(nodes) if self.back[edge] >= 0 else None
+                if self.back[edge] >= 0:
+                    nodes.append((int(self.back[edge]), some, depth + 1))
+        free, weights = [0.0] * len(nodes), [None] * len(nodes)
+        for k in range(len(nodes) - 1, -1, -1):
+            a, b = self.first[nodes[k][0]], self.first[nodes[k][0] + 1]
+            share = np.exp(self.log_share[a:b]).tolist()
+            for edge, child in own[k].items():
+                share[edge - a] *= 0.0 if child is None else free[child]
+            free[k], weights[k] = sum(share), (int(a), share, own[k])
+        return free[0], weights
+
+    def draw_other(self, weights: list, key: int) -> list[int]:
+        """A random segmentation by the weights of ``without``."""
+        at, edges = 0, []
+        draws = iter(uniform(np.uint64(key) + np.arange(1, 65, dtype=np.uint64) * _STEP).tolist())
+        while True:
+            start, share, own = weights[at]
+            edge = start + _pick(share, draws)
+            edges.append(edge)
+            if own.get(edge) is None:
+                break
+            at = own[edge]
+            if len(edges) % 32 == 0:
+                draws = iter(uniform(np.uint64(key) + np.arange(64 * len(edges), 64 * len(edges) + 64, dtype=np.uint64) * _STEP).tolist())
+        while (node := self.back[edges[-1]]) >= 0:
+            a, b = self.first[node], self.first[node + 1]
+            if len(edges) % 32 == 0:
+                draws = iter(uniform(np.uint64(key) + np.arange(64 * len(edges), 64 * len(edges) + 64, dtype=np.uint64) * _STEP).tolist())
+            edges.append(int(a) + _pick(np.exp(self.log_share[a:b]).tolist(), draws))
+        return edges
+
+
+def _pick(share: list[float], draws: Iterator[float]) -> int:
+    left, last = next(draws) * sum(share), 0
+    for k, p in enumerate(share):
+        if p > 0:
+            last, left = k, left - p
+            if left < 0:
+                break
+    return last
 
 
 def uniform(keys: np.ndarray) -> np.ndarray:
@@ -175,9 +229,9 @@ def _bound(mass: np.ndarray, most: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _rest(share: np.ndarray) -> np.ndarray:
-    """Logarithm of what a probability leaves; rounding errors count as nothing."""
+    """Logarithm of what a probability leaves; under ``LEAST``, that is nothing."""
     with np.errstate(divide="ignore"):
-        return np.where(share < 1 - 1e-9, np.log1p(-np.minimum(share, 1)), -np.inf)
+        return np.where(share < 1 - LEAST, np.log1p(-np.minimum(share, 1)), -np.inf)
 
 
 class Segmentation(NamedTuple):
@@ -214,77 +268,76 @@ def sample_segmentations(v: Vocabulary, column: pa.Array, keys: np.ndarray, k: i
         seed = mix(keys[texts.first : texts.first + rows])
         place = mix(seed[row] + (np.arange(len(starts)) - bounds[row]).astype(np.uint64) * _STEP)
 
-        pieces, *parts = lattice.draw(word, place)
-        pools, offset, chosen = [pieces], len(pieces), [tuple(parts)]
-        score = -np.log(-np.log(uniform(seed)))
-        alive = np.arange(rows)
+        edges, *parts = lattice.draw(word, place)
+        pools, offset, chosen = [edges], len(edges), [tuple(parts)]
+        scores, since = np.full((k + 1, rows), -np.inf), bounds[:-1].copy()
+        scores[0] = -np.log(-np.log(uniform(seed)))
+        alive = list(range(rows))
         frontier: list[list] = [[] for _ in range(rows)]
-        scores = np.full((k + 1, rows), -np.inf)
-        scores[0], since = score, np.zeros(rows, np.int64)
+
+        def path(sample: int, at: int) -> list[int]:
+            start, number, _ = chosen[sample]
+            pool = np.searchsorted(begins, start[at], "right") - 1
+            a = start[at] - begins[pool]
+            return pools[pool][a : a + number[at]].tolist()
+
+        begins = [0]
         for rank in range(1, k + 1):
             # Sets that leave the newest segmentation at one of its fresh words.
-            _, _, log_p, mark = chosen[-1]
+            log_p = chosen[-1][2]
             before = np.cumsum(log_p) - log_p
             mass = before - before[bounds[:-1]][row] + _rest(np.exp(log_p))
             bound = _bound(mass, scores[rank - 1][row], place + np.uint64(1000 * rank))
-            best = []
+            forks = []
             for r in alive:
-                a = bounds[r] + since[r]
-                if a < bounds[r + 1]:
-                    frontier[r].append([bound[a : bounds[r + 1]], a, rank - 1, None])
-                top = max(frontier[r], key=lambda s: s[0].max(), default=None)
-                if top is not None and (most := top[0].max()) > -np.inf:
-                    at = int(top[0].argmax())
-                    scores[rank, r] = most
-                    best.append((r, top[1] + at, top[2], top[3] or (chosen[top[2]][3][top[1] + at],)))
-                    top[0] = top[0].copy()
-                    top[0][at] = -np.inf
-            if rank == k or not best:
+                if since[r] < bounds[r + 1]:
+                    own = bound[since[r] : bounds[r + 1]]
+                    frontier[r].append([float(own.max()), own, int(since[r]), rank - 1, None])
+                top = max(frontier[r], key=lambda s: s[0], default=[-np.inf])
+                if top[0] > -np.inf:
+                    scores[rank, r], near = top[0], int(top[1].argmax())
+                    at = top[2] + near
+                    forks.append((r, at, top[3], top[4] or [path(top[3], at)]))
+                    top[1][near] = -np.inf
+                    top[0] = float(top[1].max())
+            if rank == k or not forks:
                 break
-            alive = np.array([b[0] for b in best])
-            fork = np.full(rows, len(starts))
-            fork[alive] = [b[1] for b in best]
-            origin = np.zeros(rows, np.int64)
-            origin[alive] = [b[2] for b in best]
+            alive = [f[0] for f in forks]
+            fork, origin = np.full(rows, len(starts)), np.zeros(rows, np.int64)
+            fork[alive], origin[alive] = [f[1] for f in forks], [f[2] for f in forks]
             # Words before the fork are kept, those behind it are drawn anew, and the one there must differ.
-            old = [np.stack([c[i] for c in chosen])[origin[row], np.arange(len(starts))] for i in range(4)]
+            copy = [np.choose(origin[row], [c[i] for c in chosen]) for i in range(3)]
             fresh = np.flatnonzero(np.arange(len(starts)) > fork[row])
-            drawn = [(fresh, *lattice.draw(word[fresh], place[fresh] + np.uint64(77 * rank)))]
-            pending, turn, tries = list(range(len(best))), 0, 4
-            while pending:
-                at = np.repeat([best[i][1] for i in pending], tries)
-                nth = np.tile(np.arange(turn, turn + tries), len(pending)).astype(np.uint64)
-                flat, start, number, log_p, mark = lattice.draw(word[at], mix(place[at] + np.uint64(77 * rank)) + nth)
-                other = np.array([[m not in best[i][3] for m in own] for i, own in zip(pending, mark.reshape(-1, tries))])
-                done = other.any(1)
-                good = np.zeros(len(at), bool)
-                good[(np.arange(len(pending)) * tries + other.argmax(1))[done]] = True
-                drawn.append((at[good], flat, start[good], number[good], log_p[good], mark[good]))
-                pending = [i for i, d in zip(pending, done) if not d]
-                turn, tries = turn + tries, min(4 * tries, 1024)
-            for at, flat, start, number, log_p, mark in drawn:
-                for target, value in zip(old, (offset + start, number, log_p, mark)):
-                    target[at] = value
-                pools.append(flat)
-                offset += len(flat)
-            chosen.append(tuple(old))
-            for r, at, parent, used in best:
+            edges, start, number, log_p = lattice.draw(word[fresh], place[fresh] + np.uint64(77 * rank))
+            copy[0][fresh], copy[1][fresh], copy[2][fresh] = offset + start, number, log_p
+            begins.append(offset)
+            pools.append(edges)
+            offset += len(edges)
+            others: list[int] = []
+            for r, at, parent, used in forks:
+                other = lattice.draw_other(lattice.without(word[at], used)[1], int(place[at]) ^ (77 * rank))
+                copy[0][at], copy[1][at], copy[2][at] = offset + len(others), len(other), lattice.log_share[other].sum()
+                others += other
                 # What is left of the set that was split, at the same word.
-                marks = {*used, old[3][at]}
-                share = sum(np.exp(c[2][at]) for c in {c[3][at]: c for c in chosen if c[3][at] in marks}.values())
-                prefix = chosen[parent][2][bounds[r] : at].sum()
-                left = _bound(prefix + _rest(np.array([share])), scores[rank, r], place[at : at + 1] + np.uint64(1000 * rank + 500))
-                frontier[r].append([left, at, parent, tuple(marks)])
-                since[r] = at + 1 - bounds[r]
-        pool = np.concatenate(pools)
+                left = lattice.without(word[at], [*used, other])[0]
+                if left > LEAST:
+                    prefix = chosen[parent][2][bounds[r] : at].sum() + np.log(left)
+                    left = _bound(np.array([prefix]), scores[rank, r], place[at : at + 1] + np.uint64(1000 * rank + 500))
+                    frontier[r].append([float(left[0]), left, at, parent, [*used, other]])
+                since[r] = at + 1
+            begins.append(offset)
+            pools.append(np.array(others, np.int32))
+            offset += len(others)
+            chosen.append(tuple(copy))
+        pool = lattice.piece[np.concatenate(pools)]
         for r in range(rows):
-            last = scores[: k + 1, r]
-            least = last[-1] if len(chosen) == k else -np.inf
-            for rank, (start, number, log_p, _) in enumerate(chosen):
-                if last[rank] > -np.inf:
-                    part = slice(bounds[r], bounds[r + 1])
-                    total = float(log_p[part].sum())
-                    yield Segmentation(texts.first + r, rank + 1, pool[_ranges(start[part], number[part])], total, float(-np.expm1(-np.exp(min(total - least, 700)))))
+            part = slice(bounds[r], bounds[r + 1])
+            for rank, (start, number, log_p) in enumerate(chosen):
+                if scores[rank, r] > -np.inf:
+                    total, n = float(log_p[part].sum()), number[part]
+                    # Edges are stored from the end of each word.
+                    pieces = pool[np.repeat(start[part] + n - 1 + np.cumsum(n) - n, n) - np.arange(n.sum())]
+                    yield Segmentation(texts.first + r, rank + 1, pieces, total, float(-np.expm1(-np.exp(min(total - scores[k, r], 700)))))
 
 
 def decode(v: Vocabulary, pieces: np.ndarray) -> bytes:

@@ -15,7 +15,7 @@ pytestmark = pytest.mark.skipif(not os.path.exists(MODEL), reason="no tokenizer
 
 def all_segmentations(v, text):
     """Every segmentation with its probability, by recursion."""
-    pieces = {v.data[v.starts[i] : v.starts[i + 1]].tobytes(): i for i in range(len(v.weight)) if i in set(v.piece)}
+    pieces = {v.data[v.starts[i] : v.starts[i + 1]].tobytes(): i for i in v.piece.tolist() if i >= 0}
 
     def split(t):
         if not t:
