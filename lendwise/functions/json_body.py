@@ -29,10 +29,15 @@ def text(m: Column, key: str) -> Column:
     return m[key]
 
 
+def whole_number(text: Column) -> Column:
+    """Text read as a whole number: 12 and 12.0, but not 12.7."""
+    value = text.try_cast("double")
+    return F.coalesce(text.try_cast("bigint"), F.when(value == F.floor(value), value.try_cast("bigint")))
+
+
 def long_field(m: Column, key: str) -> Column:
     """A field read as a whole number (NULL when absent, null or unreadable)."""
-    raw = m[key]
-    return F.coalesce(raw.try_cast("bigint"), raw.try_cast("double").try_cast("bigint"))
+    return whole_number(m[key])
 
 
 def double_field(m: Column, key: str) -> Column:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 from lendwise.functions.timeutil import DEFAULT_AS_OF
 from lendwise.operators import changes, circulation, membership
@@ -180,6 +179,13 @@ def card_assignment(spark: SparkSession, root: str) -> DataFrame:
     return membership.card_assignment(t.service_calls, t.users)[0]
 
 
+def card_reissue(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of the calls that give members a card from the card stock."""
+    t = Tables(spark, root)
+    calls = t.card_reissues.select(F.col("reissue_id").alias("seq"), "user_id", "tag_id")
+    return membership.card_reissue(t.users, t.nfc_inventory, calls)[0].withColumnRenamed("seq", "reissue_id")
+
+
 def circulation_batch(spark: SparkSession, root: str) -> DataFrame:
     """Line effects of borrow and return decisions applied together in call order."""
     t = Tables(spark, root)

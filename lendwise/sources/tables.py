@@ -63,6 +63,8 @@ SCHEMAS: dict[str, str] = {
         "comment_id BIGINT, book_id BIGINT, user_id BIGINT, content STRING, rating INT, "
         "created_at TIMESTAMP_NTZ"
     ),
+    "nfc_inventory": "tag_id BIGINT, nfc_serial STRING, label STRING, status STRING, created_at TIMESTAMP_NTZ",
+    "card_reissues": "reissue_id BIGINT, received_at TIMESTAMP_NTZ, user_id BIGINT, tag_id BIGINT",
     "book_recommendations": "book_id BIGINT, recommended_ids ARRAY<BIGINT>",
 }
 
