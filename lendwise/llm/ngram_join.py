@@ -32,6 +32,8 @@ SLOT_BITS = 18
 #: So many of the largest groups of equal sets are known to every task.
 LARGEST_GROUPS = 10_000
 _CHUNK = 1 << 12
+#: So many shingles are passed on at a time.
+_HELD = 1 << 21
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -40,28 +42,44 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
 
 def _fingerprint(shingles: np.ndarray) -> bytes:
     """Equal for equal sets only."""
-    return mix(shingles).sum().tobytes() + mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum().tobytes()
+    return shingles.sum().tobytes() + mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum().tobytes()
+
+
+def _lists(arrays: list[np.ndarray], kind: type) -> pa.Array:
+    """An Arrow column with one list per array."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, kind), *arrays])))
 
 
 def _survey(docs: DataFrame, size: int) -> DataFrame:
-    """Size and fingerprint of every document's set, and rows with each task's count of shingles per slot."""
+    """Every document's set with its size and fingerprint, and rows with each task's count of shingles per slot.
+
+    This is the only step that reads texts.
+    """
 
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "n", "mark", "chunk", "counts"]
+        names = ["id", "n", "mark", "shingles", "chunk", "counts"]
         total = np.zeros(1 << SLOT_BITS, np.int64)
+
+        def surveyed(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+            sizes, marks = pa.array([len(s) for s in sets], pa.int64()), pa.array([_fingerprint(s) for s in sets], pa.binary())
+            return pa.RecordBatch.from_arrays([ids, sizes, marks, _lists([s.view(np.int64) for s in sets], np.int64), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.list_(pa.int64()))], names)
+
         for batch in batches:
-            sizes, marks = [], []
-            for _, shingles in shingle_sets(batch.column(1), size):
+            first, held, sets = 0, 0, []
+            for row, shingles in shingle_sets(batch.column(1), size):
                 np.add.at(total, _slots(shingles), 1)
-                sizes.append(len(shingles))
-                marks.append(_fingerprint(shingles))
-            none = [None] * len(sizes)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), pa.array(none, pa.int32()), pa.array(none, pa.list_(pa.int64()))], names)
-        chunks = total.reshape(-1, _CHUNK).tolist() if total.any() else []
-        none = [None] * len(chunks)
-        yield pa.RecordBatch.from_arrays([pa.array(none, pa.int64()), pa.array(none, pa.int64()), pa.array(none, pa.binary()), pa.array(range(len(chunks)), pa.int32()), pa.array(chunks, pa.list_(pa.int64()))], names)
+                sets.append(shingles)
+                held += len(shingles)
+                if held > _HELD:
+                    yield surveyed(batch.column(0)[first : row + 1], sets)
+                    first, held, sets = row + 1, 0, []
+            if sets:
+                yield surveyed(batch.column(0)[first:], sets)
+        chunks = list(total.reshape(-1, _CHUNK)) if total.any() else []
+        none = [pa.nulls(len(chunks), t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays([*none, pa.array(range(len(chunks)), pa.int32()), _lists(chunks, np.int64)], names)
 
-    return docs.mapInArrow(survey, "id long, n long, mark binary, chunk int, counts array<bigint>")
+    return docs.mapInArrow(survey, "id long, n long, mark binary, shingles array<bigint>, chunk int, counts array<bigint>")
 
 
 def _frequencies(survey: DataFrame) -> np.ndarray:
@@ -106,39 +124,30 @@ def prefix_signatures(shingles: np.ndarray, counts: np.ndarray, limit: float, pe
     return np.concatenate(keys), np.concatenate(before)
 
 
-def _index(docs: DataFrame, size: int, percent: int, frequencies: np.ndarray, copied: dict[bytes, int]) -> DataFrame:
-    """Index keys of the documents. Of sets in ``copied``, only the document named there has keys."""
+def _index(sets: DataFrame, percent: int, frequencies: np.ndarray, copied: dict[bytes, int]) -> DataFrame:
+    """Index keys of the sets. Of those in ``copied``, only the document named there has keys."""
     limit = 2 * frequencies.mean() + 50
-    shared = docs.sparkSession.sparkContext.broadcast((frequencies, copied))
+    shared = sets.sparkSession.sparkContext.broadcast((frequencies, copied))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, known = shared.value
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1)
+            ids, marks, column = batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)
+            ends, items = column.offsets.to_numpy(), column.values.to_numpy().view(np.uint64)
             owners, sizes, keys, skips = [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for row, shingles in shingle_sets(texts, size):
-                if len(shingles) and known.get(_fingerprint(shingles), ids[row]) == ids[row]:
+            for row, (owner, mark) in enumerate(zip(ids, marks)):
+                if known.get(mark, owner) == owner:
+                    shingles = items[ends[row] : ends[row + 1]]
                     key, skip = prefix_signatures(shingles, counts[_slots(shingles)], limit, percent)
                     keys.append(key)
                     skips.append(skip)
-                    owners.append(ids[row])
+                    owners.append(owner)
                     sizes.append(len(shingles))
             times = [len(k) for k in keys[1:]]
             columns = np.concatenate(keys).view(np.int64), np.repeat(np.array(owners, np.int64), times), np.repeat(np.array(sizes, np.int32), times), np.concatenate(skips).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "n", "skip"])
 
-    return docs.where("id IS NOT NULL").mapInArrow(index, "key long, id long, n int, skip int")
-
-
-def _sets(docs: DataFrame, size: int) -> DataFrame:
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [s.view(np.int64) for _, s in shingle_sets(batch.column(1), size)]
-            ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
-            items = pa.array(np.concatenate([np.zeros(0, np.int64), *found]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, items)], ["node", "shingles"])
-
-    return docs.mapInArrow(sets, "node long, shingles array<bigint>")
+    return sets.select("id", "mark", "shingles").mapInArrow(index, "key long, id long, n int, skip int")
 
 
 def _possible(percent: int):
@@ -164,13 +173,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "
     # Equal sets are one node, named by its smallest id. The largest groups of copies never reach the index.
     nodes = profiles.where("id IS NOT NULL AND n > 0").groupBy("mark").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
     copied = {bytes(r.mark): r.node for r in nodes.where("copies > 1").orderBy(F.desc("copies"), "node").limit(LARGEST_GROUPS).collect()}
-    index = _index(docs, size, percent, _frequencies(survey), copied)
+    sets = survey.where("id IS NOT NULL AND n > 0")
+    index = _index(sets, percent, _frequencies(survey), copied)
     met = index.withColumn("m", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("m > 1")
     node_of = profiles.join(nodes, "mark").select("id", "node").distinct()
     members = cut_lineage(met.join(node_of, "id").select("key", "node", "n", "skip").distinct())
-    several = members.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
-    wanted = members.join(several, "key", "left_semi").select(F.col("node").alias("id")).distinct()
-    sets = cut_lineage(_sets(docs.join(wanted, "id"), size))
 
     links = tested = None
     labels = members.select("node", F.col("node").alias("component")).limit(0)
@@ -191,7 +198,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "
         pairs = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
-        both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("s")), "a").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("t")), "b")
+        pairs = cut_lineage(pairs)
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        near = sets.join(ends, "id", "left_semi")
+        both = pairs.join(near.select(F.col("id").alias("a"), F.col("shingles").alias("s")), "a").join(near.select(F.col("id").alias("b"), F.col("shingles").alias("t")), "b")
         common = F.size(F.array_intersect("s", "t"))
         judged = cut_lineage(both.select("a", "b", (common * (100 + percent) >= (F.size("s") + F.size("t")) * percent).alias("linked")))
         tested = judged if tested is None else tested.union(judged)
