@@ -37,7 +37,7 @@ def book_details(
     source = books if ids is None else books.join(ids.select("book_id").distinct(), "book_id", "left_semi")
     out = (
         source.select("book_id", "isbn", "title", "author", "status", "market_price", "category_id", "location_id")
-        .join(F.broadcast(cats), "category_id", "left")
+        .join(cats, "category_id", "left")
         .join(locs, "location_id", "left")
         .select("book_id", "isbn", "title", "author", "status", "market_price", "category", "location")
     )
@@ -91,7 +91,7 @@ def book_search_page(
     page_locs = locations.join(F.broadcast(page_rows.select("location_id")), "location_id", "left_semi")
     with_total = page_rows.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
     return (
-        with_total.join(F.broadcast(categories.select("category_id", F.col("name").alias("category_name"))), "category_id", "left")
+        with_total.join(categories.select("category_id", F.col("name").alias("category_name")), "category_id", "left")
         .join(page_locs.select("location_id", "zone_name", "shelf_id", "level_number"), "location_id", "left")
         .select("rank", "total", "book_id", "title", "category_name", "zone_name", "shelf_id", "level_number")
     )
