@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.llm import licenses, neighbours, ngram_join, personal_data, quality, segmentation, sharding, templates, url_filter
+from lendwise.sources.storage import scratch_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,8 +74,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every document in 40 shuffled shards, and its shard if there were 41."""
-    text = F.col("text").cast("binary")
-    rows = table(spark, folder, "documents").select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    placed = sharding.shuffle_into_shards(rows, "doc_id", "size", 40)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", sharding.shard_of("doc_id", 41).alias("grown_shard"))
+    """Write the documents as 40 shuffled shards; the place of every document in them, and its shard if there were 41."""
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long")
+    placed = sharding.shuffle_into_shards(table(spark, folder, "documents").withColumn("size", size), "doc_id", "size", 40).drop("size")
+    path = scratch_path(spark, "shards")
+    sharding.write_shards(placed, path)
+    written = spark.read.schema(placed.schema).parquet(path)
+    return written.select("doc_id", size.alias("size"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot", sharding.shard_of("doc_id", 41).alias("grown_shard"))

@@ -33,16 +33,18 @@ def shuffle_into_shards(rows: DataFrame, key: str, size: str, shards: int, bucke
     buckets = math.ceil(max(total, 1) / shards / bucket_bytes)
     spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*rows.columns), F.lit(shards)).cast("int")).otherwise(shard_of(key, shards, seed))
     scattered = rows.select(spread.alias("shard"), F.pmod(F.xxhash64(*rows.columns, F.lit(seed + 1)), F.lit(buckets)).alias("bucket"), F.struct(*rows.columns).alias("row"))
-    filled = scattered.groupBy("shard", "bucket").agg(F.sort_array(F.collect_list("row")).alias("rows")).sortWithinPartitions("shard", "bucket")
+    # Rows move once: partitions follow the order of shards and buckets, which is also that of the slots.
+    dealt = scattered.repartitionByRange("shard", "bucket")
+    filled = dealt.groupBy("shard", "bucket").agg(F.sort_array(F.collect_list("row")).alias("rows"))
     # shuffle() is a Fisher-Yates shuffle; sorted input makes it repeatable.
     shuffled = filled.select("shard", "bucket", F.shuffle("rows", seed).alias("rows"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     counts = scattered.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
     offsets = counts.select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    placed = shuffled.join(offsets, ["shard", "bucket"]).select("shard", "offset", F.posexplode("rows").alias("at", "row"))
+    placed = shuffled.join(F.broadcast(offsets), ["shard", "bucket"]).select("shard", "offset", F.posexplode("rows").alias("at", "row"))
     return placed.select("row.*", "shard", (F.col("offset") + F.col("at")).alias("slot"))
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
-    """Write shuffled rows as one folder per shard, in the order of their slots."""
-    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write the rows of ``shuffle_into_shards`` as one folder per shard; its files, by name, hold them in the order of their slots."""
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

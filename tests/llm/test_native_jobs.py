@@ -1,14 +1,18 @@
 import random
 import re
 import zlib
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from corpus import prose
 from pyspark.sql import functions as F
 
+from lendwise.llm import jobs
 from lendwise.llm.components import connected_components
 from lendwise.llm.licenses import NOTICES, find_notices
 from lendwise.llm.sharding import shard_of, shuffle_into_shards, write_shards
 from lendwise.llm.url_filter import judge_pages, page_links
+from lendwise.sources.storage import shared_dir
 
 NOTICE = "license string, text string"
 
@@ -50,6 +54,22 @@ def test_shards(spark, tmp_path):
     assert shuffle_into_shards(df.limit(0), "k", "bytes", 4).collect() == []
 
 
+def test_shard_files_hold_whole_documents_in_order(spark, tmp_path):
+    r = random.Random(3)
+    docs = [(i, prose(r, r.randint(0, 40)) or None, "en") for i in range(2000)]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    before = set(Path(shared_dir(spark).removeprefix("file:")).glob("shards-*"))
+    places = {x.doc_id: x for x in jobs.shuffled_shards(spark, str(tmp_path)).collect()}
+    (folder,) = set(Path(shared_dir(spark).removeprefix("file:")).glob("shards-*")) - before
+    stored = {}
+    for s in range(40):
+        rows = [x for f in sorted(folder.glob(f"shard={s}/*.parquet")) for x in pq.ParquetFile(f).read().to_pylist()]
+        assert [x["slot"] for x in rows] == list(range(len(rows)))
+        stored |= {x["doc_id"]: (x["text"], x["lang"], s, x["slot"]) for x in rows}
+    assert stored == {d: (t, lang, places[d].shard, places[d].slot) for d, t, lang in docs}
+    assert all(places[d].text_crc32 == (zlib.crc32(t.encode()) if t else None) for d, t, _ in docs)
+
+
 def test_url_rules_and_aliases(spark):
     rules = spark.createDataFrame([("allow", "org", "/"), ("block", "bad.org", "/x/"), ("block", "spam.net", "/"), ("allow", "good.net", "/")], "verdict string, host string, path string")
     canonical = lambda u: f'<html><LINK href="{u}" rel=canonical></html>'
