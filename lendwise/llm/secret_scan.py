@@ -1,7 +1,7 @@
 """Credentials in documents, with a random forest against false alarms.
 
-Candidates are long words that mix letters and digits. The forest learns from
-findings that people have judged. It sees the length of a candidate, how often
+Candidates are long values that mix letters and digits, and whatever is assigned
+to a name like ``password``. The forest learns from findings that people have judged. It sees the length of a candidate, how often
 the kind of character changes, how much of it common words cover, whether it
 looks like a path, and what the words next to it say.
 """
@@ -26,11 +26,36 @@ from lendwise.sources.storage import cut_lineage
 MIN_LENGTH = 16
 #: Words that announce a credential.
 HINTS = re.compile(r"pass(?:word|wd|phrase)?|secret|token|api[_-]?key|\bkey\b|auth|bearer|credential", re.I)
-_ASSIGNED = re.compile(r"^(?:[\"'(\[]*[A-Za-z_][\w.-]{0,40}[\"']?[=:])?[\"'(\[]*(.*?)[\"')\].,;:!?#&%*$]*$", re.S)
+#: The end of a name whose value is a credential, whatever it looks like.
+_NAME = re.compile(rb"""(?:(?:pass(?:word|wd|phrase|code)|secret|token|(?:api|access|private)[_-]?key|credential)[\w.-]{0,30}|(?<![a-z])(?:pass|pwd|auth))\\?["'`]?\]?[ \t]*$""", re.I)
+_VALUE = re.compile(rb"""[=>]{0,2}[ \t]*(?:\\?"(?P<double>(?:\\[^"]|[^"\\\n])++)\\?"|'(?P<single>(?:\\.|[^'\\\n])++)'|["'`]?(?P<bare>[^\s"'`,;]++))""")
+_PART = re.compile(rb"""[^"'`,;]+""")
+_ASSIGNED = re.compile(rb"^[(\[{<]*(?:[A-Za-z_][\w.-]{0,40}[=:](?!=*[)\].:!?#&%*$}>]*$))?[(\[]*(.*?)[)\].:!?#&%*$}>]*$", re.S)
+_TRAILING = b".:!?#&%*$)]}>"
 _DIGIT = np.zeros(256, bool)
 _DIGIT[48:58] = True
 
 
+def _assigned_values(text: bytes, signs: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of every value that follows one of ``signs`` (= or :) behind the name of a credential."""
+    for sign, row in zip(signs.tolist(), (np.searchsorted(offsets, signs, "right") - 1).tolist()):
+        if _NAME.search(text[max(int(offsets[row]), sign - 60) : sign]) and (m := _VALUE.match(text, sign + 1, int(offsets[row + 1]))):
+            start, end = m.span(m.lastgroup)
+            if m.lastgroup == "bare":
+                end = start + len(text[start:end].rstrip(_TRAILING))
+            if text[start:end].strip():
+                yield start, end
+
+
+def _long_values(text: bytes, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Start and end of every long value with letters and digits in a word; quotes, commas and semicolons separate values."""
+    for part in _PART.finditer(text, start, end):
+        if part.end() - part.start() >= MIN_LENGTH:
+            a, b = _ASSIGNED.match(part[0]).span(1)
+            if b - a >= MIN_LENGTH and re.search(b"[0-9]", part[0][a:b]) and re.search(b"[A-Za-z]", part[0][a:b]):
+                yield part.start() + a, part.start() + b
+
+
 def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every candidate: ``doc_id``, ``word`` (its position among the words), ``before``, ``value`` and ``after``.
 
@@ -43,15 +68,22 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             ids, rows = batch.column(0), []
             for texts in text_slices(batch.column(1)):
                 starts, ends, bounds = word_spans(texts)
-                digits = np.concatenate([[0], np.cumsum(_DIGIT[texts.data])])
+                digits, whole = np.concatenate([[0], np.cumsum(_DIGIT[texts.data])]), texts.data.tobytes()
+                read = lambda a, b: whole[starts[a] : ends[b - 1]].decode(errors="replace") if b > a else ""
+                spans = dict(_assigned_values(whole, np.flatnonzero((texts.data == 61) | (texts.data == 58)), texts.offsets))
+                named = np.array(sorted(spans.items()), np.int64).reshape(-1, 2)
                 for at in np.flatnonzero((ends - starts >= MIN_LENGTH) & (digits[ends] > digits[starts])):
+                    for start, end in _long_values(whole, int(starts[at]), int(ends[at])):
+                        near = np.searchsorted(named[:, 0], end) - 1
+                        if near < 0 or named[near, 1] <= start:
+                            spans[start] = end
+                for start, end in sorted(spans.items()):
+                    at, last = (int(np.searchsorted(starts, x, "right")) - 1 for x in (start, end - 1))
                     row = int(np.searchsorted(bounds, at, "right")) - 1
-                    read = lambda a, b: texts.data[starts[a] : ends[b - 1]].tobytes().decode(errors="replace") if b > a else ""
-                    word = read(at, at + 1)
-                    value = _ASSIGNED.match(word)[1]
-                    if len(value) >= MIN_LENGTH and re.search("[0-9]", value) and re.search("[A-Za-z]", value):
-                        before = read(max(bounds[row], at - 2), at) + " " + word[: word.find(value)]
-                        rows.append((texts.first + row, int(at - bounds[row]), before, value, read(at + 1, min(at + 2, bounds[row + 1]))))
+                    lead = whole[starts[at] : start]
+                    field = max(lead.rfind(c) for c in (b",", b";", b"{")) + 1
+                    before = ("" if field else read(max(bounds[row], at - 2), at) + " ") + lead[field:].decode(errors="replace")
+                    rows.append((texts.first + row, int(at - bounds[row]), before, whole[start:end].decode(errors="replace"), read(last + 1, min(last + 2, bounds[row + 1]))))
             columns = list(zip(*rows)) or [[]] * 5
             kinds = (pa.int64(), pa.string(), pa.string(), pa.string())
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(columns[0], pa.int64())), *(pa.array(c, k) for c, k in zip(columns[1:], kinds))], ["id", "word", "before", "value", "after"])

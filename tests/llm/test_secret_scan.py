@@ -2,7 +2,7 @@ import random
 
 from corpus import prose
 
-from lendwise.llm.secret_scan import scan_secrets
+from lendwise.llm.secret_scan import find_candidates, scan_secrets
 
 # All keys and paths here are made up for the test.
 
@@ -21,3 +21,20 @@ def test_forest_separates_keys_from_other_long_words(spark):
     assert sum(right) >= 196 and not {500, 501, 502} & found.keys() and None in found
     assert all(x.secret for x in scan_secrets(df, judged.limit(0)).collect())
     assert scan_secrets(df.limit(0), judged).collect() == []
+
+
+def test_assigned_and_joined_values_are_candidates(spark):
+    a, b = "f95017526fc608ad71587f8e", "Q83vEjRWeJCrze8SNFZ4kA=="
+    texts = {
+        "set password=Tr0ub4dor&3 now": ["Tr0ub4dor&3"],
+        'passphrase: "correct horse battery staple" ok': ["correct horse battery staple"],
+        f'{{"id":"{a}","api_key":"{b}","pwd":"xyz"}}': [a, b, "xyz"],
+        f"{a},{a[::-1]};k={b}": [a, a[::-1], b],
+        f'é token = "{a}"### el': [a],
+        "author: Jane, compass: north": [],
+        "password:": [],
+        "the secret": [],
+    }
+    found = find_candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [[x.value for x in found if x.doc_id == i] for i in range(len(texts))] == list(texts.values())
+    assert [(x.word, x.before, x.after) for x in found if x.doc_id == 4] == [(3, 'token = "', "el")]
