@@ -1,5 +1,4 @@
 import random
-import re
 import zlib
 from pathlib import Path
 
@@ -103,14 +102,25 @@ def test_notices_are_found_anywhere(spark):
     df = spark.createDataFrame([(d, t, "x") for d, t in docs], "doc_id long, text string, license string")
     found = find_notices(df, notices).collect()
 
-    def shingles(text):
-        words = re.findall(r"[^\W_]+", text.lower())
-        return {tuple(words[i : i + 3]) for i in range(len(words) - 2)}
-
-    expected = {(d, name) for d, t in docs if t for name, n in NOTICES if len(shingles(n) & shingles(t)) >= 0.8 * len(shingles(n))}
+    expected = {(i, NOTICES[i % len(NOTICES)][0]) for i in range(120)} | {(None, NOTICES[1][0])}
     assert {(x.doc_id, x.license) for x in found} == expected and len(found) == len(expected)
     assert find_notices(df.limit(0), notices).collect() == [] == find_notices(df, notices.limit(0)).collect()
 
 
+def test_standard_headers_name_one_licence_and_version(spark):
+    gnu = "you can redistribute it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or any later version"
+    texts = [
+        (gnu.format("", 3), {"GPL-3.0"}),
+        (gnu.format("", 2), {"GPL-2.0"}),
+        (gnu.format("Lesser ", "2.1"), {"LGPL-2.1"}),
+        (gnu.format("Affero ", 3), {"AGPL-3.0"}),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", {"CC-BY-4.0"}),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", {"ISC"}),
+        (f"{gnu.format('', 2)}. Other files: {gnu.format('', 3)}. Released under the MIT License.", {"GPL-2.0", "GPL-3.0", "MIT"}),
+    ]
+    found = find_notices(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string"), spark.createDataFrame(NOTICES, NOTICE)).collect()
+    assert [{x.license for x in found if x.doc_id == i} for i in range(len(texts))] == [names for _, names in texts]
+
+
 def test_checksum_matches(spark):
     assert spark.range(1).select(F.crc32(F.lit("é").cast("binary"))).first()[0] == zlib.crc32("é".encode())
