@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lendwise.llm.words import LOWER, hash_spans, text_slices, window_hashes, word_spans
 from lendwise.sources.shipping import ship_library
+from lendwise.sources.storage import cut_lineage
 
 #: Units of measure that become a placeholder behind a number.
 UNITS = (
@@ -110,23 +111,64 @@ def _windows(rows: DataFrame, size: int, seen: np.ndarray | None) -> DataFrame:
     return rows.mapInArrow(windows, "hash long, id long, at long, length long, literals int, slots array<bigint>")
 
 
+def _word_runs(rows: DataFrame, sizes: list[int], seen: np.ndarray | None) -> DataFrame:
+    """Runs of original words of rows of (id, text), for each of ``sizes``; with ``seen``, only those whose hash slot is marked there."""
+    table = rows.sparkSession.sparkContext.broadcast(seen)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, t in templates(batch.column(1)):
+                lengths = np.diff(t.bounds)
+                for size in sizes:
+                    hashes, cuts = window_hashes(t.values, t.bounds, size)
+                    row = np.repeat(np.arange(len(lengths)), np.diff(cuts))
+                    at = np.arange(len(hashes)) - cuts[row]
+                    hit = lengths[row] >= size
+                    if table.value is not None:
+                        hit &= table.value[(hashes >> np.uint64(64 - _BITS)).astype(np.int64)]
+                    row = row[hit]
+                    columns = [pa.array(hashes[hit].view(np.int64)), batch.column(0).take(pa.array(first + row)), pa.array(at[hit], pa.int64()), pa.array(lengths[row], pa.int64()), pa.array(np.full(len(row), size), pa.int32())]
+                    yield pa.RecordBatch.from_arrays(columns, ["hash", "id", "at", "length", "size"])
+
+    return rows.mapInArrow(runs, "hash long, id long, at long, length long, size int")
+
+
+def _marked(items: DataFrame) -> np.ndarray:
+    """A table of hash slots with those of ``items`` marked."""
+    seen = np.zeros(1 << _BITS, bool)
+    seen[items.select(F.shiftrightunsigned("hash", 64 - _BITS).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    return seen
+
+
+def _exact_copies(docs: DataFrame, benchmark: DataFrame, searched: DataFrame, size: int) -> DataFrame | None:
+    """Word-for-word copies of the items that are not in ``searched``: doc and item; None if there are no such items."""
+    runs = _word_runs(benchmark, list(range(1, size + 1)), None).where(F.col("size") == F.least("length", F.lit(size)))
+    items = cut_lineage(runs.join(searched, "id", "left_anti").distinct())
+    sizes = sorted(r[0] for r in items.select("size").distinct().collect())
+    if not sizes:
+        return None
+    i, d = items.alias("i"), _word_runs(docs, sizes, _marked(items)).alias("d")
+    aligned = d.join(i, (F.col("d.hash") == F.col("i.hash")) & (F.col("d.size") == F.col("i.size")))
+    places = aligned.groupBy(F.col("d.id").alias("doc"), F.col("i.id").alias("item"), (F.col("d.at") - F.col("i.at")).alias("shift"), F.col("i.length").alias("length"), F.col("i.size").alias("size")).agg(F.count_distinct("i.at").alias("runs"))
+    return places.where(F.col("runs") == F.col("length") - F.col("size") + 1).select("doc", "item").distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text", size: int = 8, literals: int = 5, coverage: float = 0.5) -> DataFrame:
     """Documents that hold a benchmark item, word for word or with other numbers, names and units.
 
     Returns ``doc_id``, ``item_id``, ``coverage`` (the share of the item's words
     found in one alignment, at least ``coverage``) and ``reworded`` (whether some
     value differs). A window of ``size`` template words counts if at least
-    ``literals`` of them are ordinary words; items with fewer words are one
-    window and need all of them. Items and documents without an id or without
+    ``literals`` of them are ordinary words. Items without such a window, and
+    those of fewer than ``size`` words, are found where a document has all their
+    words in order, with the same values. Items and documents without an id or without
     words leak nothing. Repeated rows give one result row.
     """
     ship_library(docs.sparkSession)
-    items = _windows(benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL"), size, None)
+    docs, benchmark = (rows.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL") for rows, key in ((docs, doc_id), (benchmark, item_id)))
+    items = _windows(benchmark, size, None)
     items = items.where(F.col("literals") >= F.least(F.lit(literals), F.col("length")))
-    slots = items.select(F.shiftrightunsigned("hash", 64 - _BITS).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)
-    seen = np.zeros(1 << _BITS, bool)
-    seen[slots] = True
-    found = _windows(docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL"), size, seen)
+    found = _windows(docs, size, _marked(items))
     i, d = items.alias("i"), found.alias("d")
     aligned = d.join(i, (F.col("d.hash") == F.col("i.hash")) & (F.size("d.slots") == F.size("i.slots"))).select(
         F.col("d.id").alias("doc"), F.col("i.id").alias("item"), (F.col("d.at") - F.col("i.at")).alias("shift"), F.col("i.at").alias("at"), F.col("i.length").alias("length"),
@@ -137,5 +179,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", it
     covered = F.size(F.array_distinct(F.flatten(F.transform("at", lambda a: F.sequence(a, F.least(a + size, F.col("length")) - 1)))))
     consistent = F.size(F.array_distinct(F.transform("values", lambda v: v["asked"]))) == F.size("values")
     judged = alignment.where(consistent).select("doc", "item", (covered / F.col("length")).alias("coverage"), F.exists("values", lambda v: v["asked"] != v["given"]).alias("reworded"))
+    copies = _exact_copies(docs, benchmark, items.where(F.col("length") >= size).select("id").distinct(), size)
+    if copies is not None:
+        judged = judged.unionByName(copies.select("doc", "item", F.lit(1.0).alias("coverage"), F.lit(False).alias("reworded")))
     best = judged.where(F.col("coverage") >= coverage).groupBy("doc", "item").agg(F.max("coverage").alias("coverage"), F.min("reworded").alias("reworded"))
     return best.select(F.col("doc").alias(doc_id), F.col("item").alias(item_id), "coverage", "reworded")

@@ -26,3 +26,12 @@ def test_every_planted_item_is_found(spark):
     docs = [(i, f"{prose(r, r.randint(0, 90))} {items[i % 40][1]} {prose(r, 40)}" if i % 3 == 0 else prose(r, 150)) for i in range(240)]
     found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(x.doc_id, x.item_id) for x in found} == {(i, i % 40) for i in range(0, 240, 3)}
+
+
+def test_copies_of_items_with_few_ordinary_words_are_found(spark):
+    r = random.Random(7)
+    items = ["What is 17 times 23 plus 4?", "Add 12 15 18 21 24 27 30 33 36 now", "What is the capital of France?"]
+    docs = [f"{prose(r, 20)} {t} {prose(r, 20)}" for t in items] + [f"{prose(r, 9)} What is 18 times 23 plus 4? {prose(r, 9)}", "Add 12 15 18 21 24 27 30 33 37 now"]
+    frame = lambda texts, key: spark.createDataFrame(list(enumerate(texts)), f"{key} long, text string")
+    found = find_leaks(frame(docs, "doc_id"), frame(items, "item_id")).collect()
+    assert sorted((x.doc_id, x.item_id, x.coverage, x.reworded) for x in found) == [(i, i, 1.0, False) for i in range(3)]
