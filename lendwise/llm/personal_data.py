@@ -75,9 +75,15 @@ def loose_spans(text: str, strict: list[tuple[int, int, int]]) -> list[tuple[int
 
 
 def contexts(text: str, start: int, end: int) -> list[str]:
-    """The lexical patterns around a span: the two words before it, and the word on either side."""
+    """The lexical patterns around a span: the two words before it, and the word on either side; ^ and $ stand for the ends of the text."""
     before, after = text[max(0, start - 80) : start].lower().split()[-2:], text[end : end + 40].lower().split()[:1]
-    return [" ".join(before) + " *", f"{before[-1]} * {after[0]}"] if len(before) == 2 and after else []
+    words = len(before)
+    if words < 2 and start <= 80:
+        before.insert(0, "^")
+    if not after and end + 40 >= len(text):
+        after = ["$"]
+    patterns = [" ".join(before) + " *"] if words and len(before) == 2 else []
+    return patterns + ([f"{before[-1]} * {after[0]}"] if before and after and (words or after != ["$"]) else [])
 
 
 def _scan(docs: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ import re
 
 from corpus import prose
 
-from lendwise.llm.personal_data import KINDS, luhn, mask_personal_data, personal_data, strict_spans
+from lendwise.llm.personal_data import KINDS, contexts, luhn, mask_personal_data, personal_data, strict_spans
 
 # All identifiers here are made up for the test.
 FORMATS = {
@@ -50,3 +50,11 @@ def test_context_reveals_other_notations(spark):
     texts = {r.doc_id: r.text for r in masked.collect()}
     assert texts[100] == "You can call me at <phone> today" and texts[None] == "a <email> f" and texts[102] is None and texts[101] == rows[61][1]
     assert personal_data(docs.limit(0)).collect() == []
+
+
+def test_identifiers_at_the_ends_of_a_text_have_contexts(spark):
+    assert contexts("call me at 5", 11, 12) == ["me at *", "at * $"] and contexts("5 is it", 0, 1) == ["^ * is"] and contexts("at 5 now", 3, 4) == ["^ at *", "at * now"] and contexts("5", 0, 1) == []
+    r = random.Random(3)
+    rows = [(i, f"{prose(r, 9)} call me at +1 202 555 {r.randint(1000, 9999)} {prose(r, 5)}") for i in range(60)] + [(100, "You can call me at 202-555-0147")]
+    found = {x.doc_id: x for x in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [tuple(s) for s in found[100].spans] == [(3, 19, 31)]
