@@ -109,16 +109,17 @@ def _scan(docs: DataFrame) -> DataFrame:
 def _discovered(scanned: DataFrame, rounds: int, support: int, trust: float) -> DataFrame:
     """Loose mentions that trusted patterns surround: row and span."""
     mentions = scanned.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
-    # A pattern needs several seeds of a kind, so that other patterns can be left out from the start.
     edges = mentions.select("kind", "value", "seed", F.explode(F.array_distinct("patterns")).alias("pattern")).groupBy("pattern", "kind", "value").agg(F.max("seed").alias("seed"), F.count(F.lit(1)).alias("n"))
-    seeded = edges.groupBy("pattern", "kind").agg(F.count_if("seed").alias("seeds"), F.count_if(~F.col("seed")).alias("others")).where((F.col("seeds") >= support) & (F.col("others") > 0))
+    # A pattern needs several values of a kind, and some that are not known yet; others can be left out from the start.
+    seeded = edges.groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("values"), F.count_if(~F.col("seed")).alias("others")).where((F.col("values") >= support) & (F.col("others") > 0))
     edges = cut_lineage(edges.join(seeded.select("pattern").distinct(), "pattern", "left_semi"))
     weights = edges.groupBy("kind", "value").agg(F.max(F.col("seed").cast("double")).alias("weight"))
     total = edges.groupBy("pattern").agg(F.sum("n").alias("all"))
     for _ in range(rounds):
         linked = edges.join(weights, ["kind", "value"])
-        scores = linked.groupBy("pattern", "kind").agg(F.sum(F.col("n") * F.col("weight")).alias("good"), F.count_if("seed").alias("seeds"))
-        scores = scores.where(F.col("seeds") >= support).join(total, "pattern").select("pattern", "kind", (F.col("good") / (F.col("all") + 1)).alias("score"))
+        scores = linked.groupBy("pattern", "kind").agg(F.sum(F.col("n") * F.col("weight")).alias("good"), F.count_if(F.col("weight") >= trust).alias("known"))
+        # Values that earlier rounds discovered support new patterns as seeds do.
+        scores = scores.where(F.col("known") >= support).join(total, "pattern").select("pattern", "kind", (F.col("good") / (F.col("all") + 1)).alias("score"))
         doubt = F.exp(F.sum(F.log1p(-F.least(F.coalesce("score", F.lit(0.0)), F.lit(0.999)))))
         found = edges.join(scores, ["pattern", "kind"], "left").groupBy("kind", "value").agg(F.max("seed").alias("seed"), (1 - doubt).alias("likely"))
         weights = cut_lineage(found.select("kind", "value", F.when(F.col("seed"), 1.0).otherwise(F.col("likely")).alias("weight")))
@@ -133,8 +134,9 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "text", r
     Returns ``id_col``, ``row`` (a hash of id and text), ``strict`` and ``spans``:
     arrays of (kind, start, end) in code points, ordered by kind and start, where
     kind is a position in ``KINDS``. ``spans`` adds what was discovered by context
-    to ``strict``: values that patterns with at least ``support`` different seeds
-    surround and that reach a score of ``trust``. Null texts have no spans.
+    to ``strict``: values that reach a score of ``trust`` by the patterns around
+    them. A pattern counts once it surrounds at least ``support`` different values
+    that are strict or were discovered in an earlier round. Null texts have no spans.
     """
     ship_library(docs.sparkSession)
     scanned = cut_lineage(_scan(docs.select(F.col(id_col).cast("long").alias("id"), row_key(id_col, text).alias("row"), text)))

@@ -58,3 +58,12 @@ def test_identifiers_at_the_ends_of_a_text_have_contexts(spark):
     rows = [(i, f"{prose(r, 9)} call me at +1 202 555 {r.randint(1000, 9999)} {prose(r, 5)}") for i in range(60)] + [(100, "You can call me at 202-555-0147")]
     found = {x.doc_id: x for x in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [tuple(s) for s in found[100].spans] == [(3, 19, 31)]
+
+
+def test_discovered_identifiers_lead_to_new_contexts(spark):
+    r = random.Random(4)
+    rows = [f"{prose(r, 9)} call me at +1 202 555 {1000 + i} today" for i in range(90)]
+    rows += [f"{prose(r, 9)} {context} 202-555-0{100 + i} today" for i in range(12) for context in ("call me at", "reach our desk on")]
+    rows += ["You can reach our desk on 202-555-0199 today", "the parts 202-555-0188 are here"]
+    found = {x.doc_id: x for x in personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
+    assert [tuple(s) for s in found[len(rows) - 2].spans] == [(3, 26, 38)] and found[len(rows) - 1].spans == []
