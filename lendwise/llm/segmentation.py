@@ -248,7 +248,7 @@ def sample_segmentations(v: Vocabulary, column: pa.Array, keys: np.ndarray, k: i
     ``inclusion`` is the probability that a segmentation is among the chosen
     ones, given the score of the best one left out; it is 1 if none is left.
     """
-    for texts in text_slices(column, 1 << 22):
+    for texts in text_slices(column, 1 << 18):
         rows = len(texts.offsets) - 1
         # Every text starts with a word mark.
         data = np.insert(texts.data, texts.offsets[:-1], 32)
