@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import licenses, neighbours, ngram_join, personal_data, quality, segmentation, sharding, templates, url_filter
+from lendwise.llm import collocations, filter_audit, inner_products, licenses, neighbours, ngram_join, personal_data, quality, segmentation, sharding, templates, url_filter
 from lendwise.sources.storage import scratch_path
 
 
@@ -81,3 +81,19 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     sharding.write_shards(placed, path)
     written = spark.read.schema(placed.schema).parquet(path)
     return written.select("doc_id", size.alias("size"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot", sharding.shard_of("doc_id", 41).alias("grown_shard"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.audit_filters(filter_audit.text_failures(table(spark, folder, "documents"), table(spark, folder, "labels")), "ABCDE")
+
+
+def largest_vector_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner products for every fiftieth vector."""
+    vectors = table(spark, folder, "embeddings")
+    return inner_products.largest_products(vectors, vectors.where("vec_id % 50 = 0"))

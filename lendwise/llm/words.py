@@ -55,9 +55,12 @@ def text_slices(column: pa.Array, target_bytes: int = 1 << 20) -> Iterator[Texts
         first = last
 
 
-def word_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the number of words before each row."""
-    inside = np.concatenate([~SPACE[texts.data], [False]])
+def word_spans(texts: Texts, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the number of words before each row.
+
+    ``space`` tells for every byte whether it separates words.
+    """
+    inside = np.concatenate([~space[texts.data], [False]])
     edge = np.zeros(len(inside), bool)
     edge[texts.offsets] = True
     edge[1:] |= inside[1:] != inside[:-1]
