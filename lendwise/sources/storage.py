@@ -10,9 +10,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders that ``cut_lineage`` wrote in this process, and the frames that read them.
+_STAGES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_WRITTEN: set[str] = set()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared work folder, set up once per session.
@@ -50,8 +55,34 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
+    _WRITTEN.add(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    _STAGES[stored] = path
+    return stored
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _WRITTEN.discard(path)
+
+
+def release(*frames: DataFrame | None) -> None:
+    """Delete the tables behind frames that ``cut_lineage`` returned, once nothing reads them any more.
+
+    Iterative jobs call it for the tables of earlier rounds. Other frames are left alone.
+    """
+    for df in frames:
+        if df is not None and (path := _STAGES.pop(df, None)) is not None:
+            _delete(df.sparkSession, path)
+
+
+def release_all(spark: SparkSession) -> None:
+    """Delete all intermediate tables that this process wrote; results that were not saved or collected are lost."""
+    _STAGES.clear()
+    for path in list(_WRITTEN):
+        _delete(spark, path)
 
 
 def write_snapshot(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
