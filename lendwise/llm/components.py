@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwise.sources.storage import cut_lineage
+from lendwise.sources.storage import cut_lineage, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,4 +32,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         larger = both.where("v > u").join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = larger.groupBy("u").agg(F.min("v").alias("m"))
         smaller = larger.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        links = cut_lineage(smaller.union(least.select("u", F.col("m").alias("v"))).distinct())
+        links, old = cut_lineage(smaller.union(least.select("u", F.col("m").alias("v"))).distinct()), links
+        release(old)

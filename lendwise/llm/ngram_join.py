@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 from lendwise.llm.components import connected_components
 from lendwise.llm.words import mix, shingle_sets
 from lendwise.sources.shipping import ship_library
-from lendwise.sources.storage import cut_lineage
+from lendwise.sources.storage import cut_lineage, release
 
 #: Slots of the frequency table; its size does not depend on the data.
 SLOT_BITS = 18
 #: So many of the largest groups of equal sets are known to every task.
 LARGEST_GROUPS = 10_000
+#: Size of the bitmaps that rule out most pairs before whole sets are compared.
+BITMAP_LONGS = 8
 _CHUNK = 1 << 12
 #: So many shingles are passed on at a time.
 _HELD = 1 << 21
@@ -45,41 +47,56 @@ def _fingerprint(shingles: np.ndarray) -> bytes:
     return shingles.sum().tobytes() + mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum().tobytes()
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """For each of some buckets, whether it holds an odd number of shingles, as bits.
+
+    Every bucket in which two bitmaps differ holds a shingle that the sets do not share.
+    """
+    odd = np.bincount((shingles & np.uint64(64 * BITMAP_LONGS - 1)).astype(np.int64), minlength=64 * BITMAP_LONGS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _lists(arrays: list[np.ndarray], kind: type) -> pa.Array:
     """An Arrow column with one list per array."""
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, kind), *arrays])))
 
 
 def _survey(docs: DataFrame, size: int) -> DataFrame:
-    """Every document's set with its size and fingerprint, and rows with each task's count of shingles per slot.
-
-    This is the only step that reads texts.
-    """
+    """Size, fingerprint and bitmap of every document's set, and rows with each task's count of shingles per slot."""
 
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "n", "mark", "shingles", "chunk", "counts"]
+        names = ["id", "n", "mark", "bits", "chunk", "counts"]
         total = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            sizes, marks, bits = [], [], []
+            for _, shingles in shingle_sets(batch.column(1), size):
+                np.add.at(total, _slots(shingles), 1)
+                sizes.append(len(shingles))
+                marks.append(_fingerprint(shingles))
+                bits.append(_bitmap(shingles))
+            rows = batch.num_rows
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), _lists(bits, np.int64), pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.list_(pa.int64()))], names)
+        chunks = list(total.reshape(-1, _CHUNK)) if total.any() else []
+        none = [pa.nulls(len(chunks), t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays([*none, pa.array(range(len(chunks)), pa.int32()), _lists(chunks, np.int64)], names)
+
+    return docs.mapInArrow(survey, "id long, n long, mark binary, bits array<bigint>, chunk int, counts array<bigint>")
 
-        def surveyed(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
-            sizes, marks = pa.array([len(s) for s in sets], pa.int64()), pa.array([_fingerprint(s) for s in sets], pa.binary())
-            return pa.RecordBatch.from_arrays([ids, sizes, marks, _lists([s.view(np.int64) for s in sets], np.int64), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.list_(pa.int64()))], names)
 
+def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
+    """The shingles of every document."""
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first, held, sets = 0, 0, []
             for row, shingles in shingle_sets(batch.column(1), size):
-                np.add.at(total, _slots(shingles), 1)
-                sets.append(shingles)
+                sets.append(shingles.view(np.int64))
                 held += len(shingles)
-                if held > _HELD:
-                    yield surveyed(batch.column(0)[first : row + 1], sets)
+                if held > _HELD or row == batch.num_rows - 1:
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[first : row + 1], _lists(sets, np.int64)], ["id", "shingles"])
                     first, held, sets = row + 1, 0, []
-            if sets:
-                yield surveyed(batch.column(0)[first:], sets)
-        chunks = list(total.reshape(-1, _CHUNK)) if total.any() else []
-        none = [pa.nulls(len(chunks), t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays([*none, pa.array(range(len(chunks)), pa.int32()), _lists(chunks, np.int64)], names)
 
-    return docs.mapInArrow(survey, "id long, n long, mark binary, shingles array<bigint>, chunk int, counts array<bigint>")
+    return docs.mapInArrow(whole, "id long, shingles array<bigint>")
 
 
 def _frequencies(survey: DataFrame) -> np.ndarray:
@@ -124,30 +141,28 @@ def prefix_signatures(shingles: np.ndarray, counts: np.ndarray, limit: float, pe
     return np.concatenate(keys), np.concatenate(before)
 
 
-def _index(sets: DataFrame, percent: int, frequencies: np.ndarray, copied: dict[bytes, int]) -> DataFrame:
-    """Index keys of the sets. Of those in ``copied``, only the document named there has keys."""
+def _index(docs: DataFrame, size: int, percent: int, frequencies: np.ndarray, copied: dict[bytes, int]) -> DataFrame:
+    """Index keys of the documents' sets. Of those in ``copied``, only the document named there has keys."""
     limit = 2 * frequencies.mean() + 50
-    shared = sets.sparkSession.sparkContext.broadcast((frequencies, copied))
+    shared = docs.sparkSession.sparkContext.broadcast((frequencies, copied))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, known = shared.value
         for batch in batches:
-            ids, marks, column = batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)
-            ends, items = column.offsets.to_numpy(), column.values.to_numpy().view(np.uint64)
+            ids = batch.column(0).to_pylist()
             owners, sizes, keys, skips = [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for row, (owner, mark) in enumerate(zip(ids, marks)):
-                if known.get(mark, owner) == owner:
-                    shingles = items[ends[row] : ends[row + 1]]
+            for row, shingles in shingle_sets(batch.column(1), size):
+                if len(shingles) and known.get(_fingerprint(shingles), ids[row]) == ids[row]:
                     key, skip = prefix_signatures(shingles, counts[_slots(shingles)], limit, percent)
                     keys.append(key)
                     skips.append(skip)
-                    owners.append(owner)
+                    owners.append(ids[row])
                     sizes.append(len(shingles))
             times = [len(k) for k in keys[1:]]
             columns = np.concatenate(keys).view(np.int64), np.repeat(np.array(owners, np.int64), times), np.repeat(np.array(sizes, np.int32), times), np.concatenate(skips).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "n", "skip"])
 
-    return sets.select("id", "mark", "shingles").mapInArrow(index, "key long, id long, n int, skip int")
+    return docs.where("id IS NOT NULL").mapInArrow(index, "key long, id long, n int, skip int")
 
 
 def _possible(percent: int):
@@ -169,18 +184,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "
     ship_library(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     survey = cut_lineage(_survey(docs, size))
-    profiles = survey.where("mark IS NOT NULL").select("id", "n", "mark")
+    profiles = survey.where("mark IS NOT NULL").select("id", "n", "mark", "bits")
     # Equal sets are one node, named by its smallest id. The largest groups of copies never reach the index.
     nodes = profiles.where("id IS NOT NULL AND n > 0").groupBy("mark").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
     copied = {bytes(r.mark): r.node for r in nodes.where("copies > 1").orderBy(F.desc("copies"), "node").limit(LARGEST_GROUPS).collect()}
-    sets = survey.where("id IS NOT NULL AND n > 0")
-    index = _index(sets, percent, _frequencies(survey), copied)
+    index = _index(docs, size, percent, _frequencies(survey), copied)
     met = index.withColumn("m", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("m > 1")
     node_of = profiles.join(nodes, "mark").select("id", "node").distinct()
     members = cut_lineage(met.join(node_of, "id").select("key", "node", "n", "skip").distinct())
 
-    links = tested = None
-    labels = members.select("node", F.col("node").alias("component")).limit(0)
+    tested, judged = None, []
+    labels = docs.sparkSession.createDataFrame([], "node long, component long")
     while True:
         named = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         hubs = named.groupBy("key").agg(F.min("component").alias("hub"), F.max("component").alias("last"), F.count(F.lit(1)).alias("m")).where("hub < last").drop("last")
@@ -198,19 +212,24 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "
         pairs = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
-        pairs = cut_lineage(pairs)
+        profile = lambda end, n, bits: profiles.where("n > 0").select(F.col("id").alias(end), F.col("n").alias(n), F.col("bits").alias(bits))
+        apart = F.aggregate(F.zip_with("s", "t", lambda s, t: F.bit_count(s.bitwiseXOR(t))), F.lit(0), lambda x, y: x + y)
+        pairs = pairs.join(profile("a", "m", "s"), "a").join(profile("b", "n", "t"), "b")
+        pairs = cut_lineage(pairs.where(apart * (100 + percent) <= (F.col("m") + F.col("n")) * (100 - percent)).select("a", "b").distinct())
         ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        near = sets.join(ends, "id", "left_semi")
+        near = _whole_sets(docs.join(ends, "id", "left_semi"), size)
         both = pairs.join(near.select(F.col("id").alias("a"), F.col("shingles").alias("s")), "a").join(near.select(F.col("id").alias("b"), F.col("shingles").alias("t")), "b")
         common = F.size(F.array_intersect("s", "t"))
-        judged = cut_lineage(both.select("a", "b", (common * (100 + percent) >= (F.size("s") + F.size("t")) * percent).alias("linked")))
-        tested = judged if tested is None else tested.union(judged)
-        merged = bool(judged.where("linked").head(1))
-        links = tested.where("linked").select("a", "b")
+        found = cut_lineage(both.select("a", "b", (common * (100 + percent) >= (F.size("s") + F.size("t")) * percent).alias("linked")))
+        release(mixed, pairs)
+        judged.append(found)
+        tested = found if tested is None else tested.union(found)
+        merged = bool(found.where("linked").head(1))
         if merged:
-            labels = connected_components(links)
+            labels = connected_components(tested.where("linked").select("a", "b"))
         if complete:
             break
+    release(members, *judged)
 
     grouped = nodes.select("mark", "node").join(labels, "node", "left").select("mark", F.coalesce("component", "node").alias("component_id"))
     return profiles.join(grouped, "mark", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.expr("IF(id IS NULL, NULL, coalesce(component_id, id))").alias("component_id"))
