@@ -3,7 +3,9 @@
 Vectors are spread over shards that fit in memory, and queries over blocks. For
 each pair of them a task builds the shard's tree and searches it for the whole
 block at once. Subtrees are left out by the triangle inequality, relaxed by a
-factor; factor one gives exact results.
+factor; factor one gives exact results. Where several vectors are as near as the
+last neighbour, the query is searched again with factor one, so that the smallest
+ids are found.
 """
 
 from __future__ import annotations
@@ -58,16 +60,26 @@ class Search:
     """The ``k`` nearest vectors of a tree for many queries at once."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float):
+        by_id = np.lexsort((vectors[:, 0], ids))
+        ids, vectors = ids[by_id], vectors[by_id]
         self.root, order = build_tree(vectors)
         self.ids, self.vectors = ids[order], vectors[order]
         self.squares = (self.vectors**2).sum(1)
-        self.query_ids, self.queries, self.k, self.factor = query_ids, queries, k, factor
-        self.near = np.full((len(queries), k), np.inf)
-        self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
+        # One neighbour more than asked for shows whether others are as near as the last one.
+        self.query_ids, self.queries, self.k = query_ids, queries, k + 1
+        self.near = np.full((len(queries), k + 1), np.inf)
+        self.found = np.full((len(queries), k + 1), np.iinfo(np.int64).max)
         self.home = np.full(len(queries), -1)
-        everyone = np.arange(len(queries))
-        self._descend(self.root, everyone)
-        self._visit(self.root, everyone)
+        self._search(np.arange(len(queries)), factor)
+        tied = np.flatnonzero((self.near[:, k - 1] == self.near[:, k]) & np.isfinite(self.near[:, k]))
+        if factor > 1 and len(tied):
+            self._search(tied, 1.0)
+        self.near, self.found = self.near[:, :k], self.found[:, :k]
+
+    def _search(self, who: np.ndarray, factor: float) -> None:
+        self.near[who], self.found[who], self.factor = np.inf, np.iinfo(np.int64).max, factor
+        self._descend(self.root, who)
+        self._visit(self.root, who)
 
     def _descend(self, node: Node, who: np.ndarray) -> None:
         """Search the leaf that each query would lie in, for a first bound."""

@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from lendwise.llm.neighbours import nearest_neighbours
 
@@ -35,6 +36,7 @@ def test_exact_search_and_recall(spark):
     for q in truth:
         assert [i for i, _ in exact[q]] == [i for i, _ in truth[q]] and np.allclose([d for _, d in exact[q]], [d for _, d in truth[q]])
     relaxed = found(nearest_neighbours(df, queries))
+    assert relaxed == found(nearest_neighbours(df.orderBy(F.rand(7)).repartition(5), queries))
     assert np.mean([len({i for i, _ in relaxed[q]} & {i for i, _ in truth[q]}) / 10 for q in truth]) >= 0.9
 
 
