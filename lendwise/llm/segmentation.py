@@ -248,7 +248,7 @@ def sample_segmentations(v: Vocabulary, column: pa.Array, keys: np.ndarray, k: i
     ``inclusion`` is the probability that a segmentation is among the chosen
     ones, given the score of the best one left out; it is 1 if none is left.
     """
-    for texts in text_slices(column, 1 << 18):
+    for texts in text_slices(column):
         rows = len(texts.offsets) - 1
         # Every text starts with a word mark.
         data = np.insert(texts.data, texts.offsets[:-1], 32)
@@ -330,20 +330,25 @@ def sample_segmentations(v: Vocabulary, column: pa.Array, keys: np.ndarray, k: i
             offset += len(others)
             chosen.append(tuple(copy))
         pool = lattice.piece[np.concatenate(pools)]
-        for r in range(rows):
-            part = slice(bounds[r], bounds[r + 1])
-            for rank, (start, number, log_p) in enumerate(chosen):
-                if scores[rank, r] > -np.inf:
-                    total, n = float(log_p[part].sum()), number[part]
-                    # Edges are stored from the end of each word.
-                    pieces = pool[np.repeat(start[part] + n - 1 + np.cumsum(n) - n, n) - np.arange(n.sum())]
-                    yield Segmentation(texts.first + r, rank + 1, pieces, total, float(-np.expm1(-np.exp(min(total - scores[k, r], 700)))))
-
-
-def decode(v: Vocabulary, pieces: np.ndarray) -> bytes:
-    """The UTF-8 text that was segmented."""
-    start = v.starts[pieces]
-    return v.data[_ranges(start, v.starts[pieces + 1] - start)].tobytes()[1:]
+        for rank, (start, number, log_p) in enumerate(chosen):
+            # Edges are stored from the end of each word.
+            before = np.cumsum(number) - number
+            pieces = pool[np.repeat(start + number - 1 + before, number) - np.arange(number.sum())]
+            cuts = np.append(before, len(pieces))[bounds].tolist()
+            total = np.add.reduceat(log_p, bounds[:-1])
+            inclusion = -np.expm1(-np.exp(np.minimum(total - scores[k], 700)))
+            for r in np.flatnonzero(scores[rank] > -np.inf).tolist():
+                yield Segmentation(texts.first + r, rank + 1, pieces[cuts[r] : cuts[r + 1]], float(total[r]), float(inclusion[r]))
+
+
+def decode(v: Vocabulary, segmentations: list[np.ndarray]) -> list[bytes]:
+    """The UTF-8 texts that were segmented."""
+    pieces = np.concatenate([np.zeros(0, np.int32), *segmentations])
+    start, length = v.starts[pieces], v.starts[pieces + 1] - v.starts[pieces]
+    data = v.data[_ranges(start, length)].tobytes()
+    ends = np.append(0, np.cumsum(length))[np.cumsum([0, *map(len, segmentations)])].tolist()
+    # Every text starts with a word mark.
+    return [data[a + 1 : b] for a, b in zip(ends, ends[1:])]
 
 
 def encode_samples(docs: DataFrame, model: bytes, id_col: str = "doc_id", text: str = "text", k: int = 2) -> DataFrame:
@@ -362,13 +367,13 @@ def encode_samples(docs: DataFrame, model: bytes, id_col: str = "doc_id", text:
         v = load_vocabulary(shared.value)
         for batch in batches:
             keys = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            texts, out, size = batch.column(2), [], 0
+            texts, out, size = batch.column(2).cast(pa.binary()), [], 0
 
             def rows() -> pa.RecordBatch:
                 taken = pa.array([s.row for s in out], pa.int64())
                 flat = pa.array(np.concatenate([np.zeros(0, np.int32), *(s.pieces for s in out)]))
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(s.pieces) for s in out)]), pa.int32()), flat)
-                same = [decode(v, s.pieces) == (texts[s.row].as_py() or "").encode() for s in out]
+                same = [got == (texts[s.row].as_py() or b"") for s, got in zip(out, decode(v, [s.pieces for s in out]))]
                 columns = [batch.column(0).take(taken), pa.array([s.rank for s in out], pa.int32()), lists, pa.array([s.log_prob for s in out]), pa.array([s.inclusion for s in out]), pa.array(same)]
                 return pa.RecordBatch.from_arrays(columns, ["id", "rank", "pieces", "log_prob", "inclusion", "restored"])
 

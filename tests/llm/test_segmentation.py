@@ -69,7 +69,7 @@ def test_round_trip_of_odd_texts(spark):
     rows = encode_samples(df, model, k=3).collect()
     v = load_vocabulary(model)
     assert all(r.restored and 0 <= r.inclusion <= 1 for r in rows)
-    assert all(decode(v, np.array(r.pieces)).decode() == (texts[r.doc_id] or "") for r in rows if r.doc_id is not None)
+    assert all(decode(v, [np.array(r.pieces)]) == [(texts[r.doc_id] or "").encode()] for r in rows if r.doc_id is not None)
     assert {r.doc_id for r in rows} == {*range(10), None}
     assert encode_samples(df.limit(0), model).collect() == []
     assert sorted(map(str, rows)) == sorted(map(str, encode_samples(df.repartition(5), model, k=3).collect()))
