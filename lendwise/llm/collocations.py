@@ -86,7 +86,7 @@ def shard_arcs(docs: DataFrame, levels: range, frequent: np.ndarray | None = Non
         for batch in batches:
             langs, lang = np.unique(np.array(batch.column(1).to_pylist(), object), return_inverse=True)
             seeds = np.array([int.from_bytes(blake2b(x.encode(), digest_size=8).digest()) for x in langs], np.uint64)
-            for texts in text_slices(batch.column(0), 1 << 22):
+            for texts in text_slices(batch.column(0)):
                 data = LOWER[texts.data]
                 starts, ends, bounds = word_spans(texts, _SPACE)
                 row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
