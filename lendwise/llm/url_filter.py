@@ -35,11 +35,17 @@ def _query(url: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(query, rf"(?:^|&){TRACKING}=[^&]*", ""), "^&", "")
 
 
+def clean_url(url: Column) -> Column:
+    """The URL with its host in lower case and without fragment and tracking parameters."""
+    query = _query(url)
+    return F.concat(F.regexp_extract(url, r"(?s)^(.*?://)", 1), url_host(url), url_path(url), F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Edges from a page's URL to the addresses that it declares as its own (``source``, ``target``).
 
     These are canonical links and immediate redirects in the HTML, and the URL
-    itself without fragment and tracking parameters.
+    itself. All are written as ``clean_url`` does.
     """
     tag = F.regexp_extract(html, r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", 0)
     meta = F.regexp_extract(html, r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0)
@@ -47,9 +53,7 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     scheme = F.regexp_extract(url, r"(?s)^(.*?://)", 1)
     base = F.concat(scheme, url_host(F.col(url)))
     full = F.transform(declared, lambda t: F.when(t.startswith("//"), F.concat(F.lit("http:"), t)).when(t.startswith("/"), F.concat(base, t)).when(t.contains("://"), t))
-    query = _query(F.col(url))
-    plain = F.concat(base, url_path(F.col(url)), F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
-    targets = F.explode(F.array_distinct(F.concat(full, F.array(plain))))
+    targets = F.explode(F.array_distinct(F.transform(F.concat(full, F.array(F.col(url))), clean_url)))
     return pages.where(F.col(url).contains("://")).select(F.col(url).alias("source"), targets.alias("target")).where("target IS NOT NULL AND source <> target").distinct()
 
 

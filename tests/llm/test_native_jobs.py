@@ -81,6 +81,7 @@ def test_url_rules_and_aliases(spark):
         (6, "http://good.net/a?utm_source=x", canonical("http://mirror.io/3"), "good.net/", "allow"),
         (7, "http://mirror.io/4", canonical("/1"), None, "block"),
         (8, None, canonical("http://spam.net/"), None, "allow"),
+        (12, "http://mirror.io/5", canonical("http://MIRROR.io/1?ref=b#top"), None, "block"),
         (9, "no url", "x", None, "allow"),
         (10, "http://notspam.net/", "x" * 300_000, None, "allow"),
         (11, "http://mirror.io/1?ref=a&utm_id=2", None, None, "block"),
