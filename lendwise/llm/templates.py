@@ -77,7 +77,12 @@ def templates(column: pa.Array) -> Iterator[tuple[int, Template]]:
         unit[1:] &= number[:-1]
         unit[:1] = False
         words = np.where(number, NUMBER, np.where(unit, UNIT, np.where(capital & ~opens, NAME, values)))
-        yield texts.first, Template(words, values, bounds)
+        # Names of several words are one name.
+        goes_on = np.zeros(len(words), bool)
+        goes_on[1:] = (words[1:] == NAME) & (words[:-1] == NAME) & (raw_starts[kept] == starts)[1:] & (raw_ends[kept] == ends)[:-1]
+        goes_on[bounds[:-1][bounds[:-1] < len(words)]] = False
+        heads = np.flatnonzero(~goes_on)
+        yield texts.first, Template(words[heads], np.add.reduceat(values, heads) if len(heads) else values, np.searchsorted(heads, bounds))
 
 
 def _windows(rows: DataFrame, size: int, seen: np.ndarray | None) -> DataFrame:
@@ -140,9 +145,17 @@ def _marked(items: DataFrame) -> np.ndarray:
     return seen
 
 
-def _exact_copies(docs: DataFrame, benchmark: DataFrame, searched: DataFrame, size: int) -> DataFrame | None:
+def short_items(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", shortest: int = 4) -> DataFrame:
+    """Rows of ``benchmark`` with fewer than ``shortest`` words (a name counts as one), which ``find_leaks`` does not search."""
+    ship_library(benchmark.sparkSession)
+    rows = benchmark.select(F.col(item_id).cast("long").alias("id"), text)
+    long_enough = _word_runs(rows, [shortest], None).select(F.col("id").alias(item_id)).distinct()
+    return benchmark.join(long_enough, item_id, "left_anti")
+
+
+def _exact_copies(docs: DataFrame, benchmark: DataFrame, searched: DataFrame, size: int, shortest: int) -> DataFrame | None:
     """Word-for-word copies of the items that are not in ``searched``: doc and item; None if there are no such items."""
-    runs = _word_runs(benchmark, list(range(1, size + 1)), None).where(F.col("size") == F.least("length", F.lit(size)))
+    runs = _word_runs(benchmark, list(range(shortest, size + 1)), None).where(F.col("size") == F.least("length", F.lit(size)))
     items = cut_lineage(runs.join(searched, "id", "left_anti").distinct())
     sizes = sorted(r[0] for r in items.select("size").distinct().collect())
     if not sizes:
@@ -153,7 +166,7 @@ def _exact_copies(docs: DataFrame, benchmark: DataFrame, searched: DataFrame, si
     return places.where(F.col("runs") == F.col("length") - F.col("size") + 1).select("doc", "item").distinct()
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text", size: int = 8, literals: int = 5, coverage: float = 0.5) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text", size: int = 8, literals: int = 5, coverage: float = 0.5, shortest: int = 4) -> DataFrame:
     """Documents that hold a benchmark item, word for word or with other numbers, names and units.
 
     Returns ``doc_id``, ``item_id``, ``coverage`` (the share of the item's words
@@ -161,13 +174,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", it
     value differs). A window of ``size`` template words counts if at least
     ``literals`` of them are ordinary words. Items without such a window, and
     those of fewer than ``size`` words, are found where a document has all their
-    words in order, with the same values. Items and documents without an id or without
+    words in order, with the same values. Items of fewer than ``shortest`` words are
+    ordinary phrases and leak nothing; ``short_items`` lists them. Items and documents without an id or without
     words leak nothing. Repeated rows give one result row.
     """
     ship_library(docs.sparkSession)
     docs, benchmark = (rows.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL") for rows, key in ((docs, doc_id), (benchmark, item_id)))
     items = _windows(benchmark, size, None)
-    items = items.where(F.col("literals") >= F.least(F.lit(literals), F.col("length")))
+    items = items.where((F.col("length") >= shortest) & (F.col("literals") >= F.least(F.lit(literals), F.col("length"))))
     found = _windows(docs, size, _marked(items))
     i, d = items.alias("i"), found.alias("d")
     aligned = d.join(i, (F.col("d.hash") == F.col("i.hash")) & (F.size("d.slots") == F.size("i.slots"))).select(
@@ -179,7 +193,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", it
     covered = F.size(F.array_distinct(F.flatten(F.transform("at", lambda a: F.sequence(a, F.least(a + size, F.col("length")) - 1)))))
     consistent = F.size(F.array_distinct(F.transform("values", lambda v: v["asked"]))) == F.size("values")
     judged = alignment.where(consistent).select("doc", "item", (covered / F.col("length")).alias("coverage"), F.exists("values", lambda v: v["asked"] != v["given"]).alias("reworded"))
-    copies = _exact_copies(docs, benchmark, items.where(F.col("length") >= size).select("id").distinct(), size)
+    copies = _exact_copies(docs, benchmark, items.where(F.col("length") >= size).select("id").distinct(), size, shortest)
     if copies is not None:
         judged = judged.unionByName(copies.select("doc", "item", F.lit(1.0).alias("coverage"), F.lit(False).alias("reworded")))
     best = judged.where(F.col("coverage") >= coverage).groupBy("doc", "item").agg(F.max("coverage").alias("coverage"), F.min("reworded").alias("reworded"))

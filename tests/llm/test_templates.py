@@ -2,7 +2,7 @@ import random
 
 from corpus import prose
 
-from lendwise.llm.templates import find_leaks
+from lendwise.llm.templates import find_leaks, short_items
 
 ITEM = "A train leaves Hanoi at 9 and drives 120 km to the coast where Linh waits, how long does Linh wait if the train needs 3 hours?"
 
@@ -35,3 +35,12 @@ def test_copies_of_items_with_few_ordinary_words_are_found(spark):
     frame = lambda texts, key: spark.createDataFrame(list(enumerate(texts)), f"{key} long, text string")
     found = find_leaks(frame(docs, "doc_id"), frame(items, "item_id")).collect()
     assert sorted((x.doc_id, x.item_id, x.coverage, x.reworded) for x in found) == [(i, i, 1.0, False) for i in range(3)]
+
+
+def test_short_items_and_longer_names(spark):
+    r = random.Random(8)
+    question = "On Monday morning Tom buys 5 apples for 3 dollars and then Tom eats 2 of them, so how many apples does Tom have left?"
+    docs = spark.createDataFrame([(1, f"{prose(r, 20)} yes {prose(r, 20)}"), (2, question.replace("Tom", "Mary Ann").replace("5", "7"))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Yes"), (2, question), (3, "Yes, it is"), (4, None)], "item_id long, text string")
+    assert [(x.doc_id, x.item_id, x.coverage >= 0.9, x.reworded) for x in find_leaks(docs, items).collect()] == [(2, 2, True, True)]
+    assert {x.item_id for x in short_items(items).collect()} == {1, 3, 4}
