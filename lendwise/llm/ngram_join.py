@@ -196,7 +196,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "
     tested, judged = None, []
     labels = docs.sparkSession.createDataFrame([], "node long, component long")
     while True:
-        named = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        renamed = labels.withColumnRenamed("node", "labelled")
+        named = members.join(renamed, F.col("node") == F.col("labelled"), "left").withColumn("component", F.coalesce("component", "node"))
         hubs = named.groupBy("key").agg(F.min("component").alias("hub"), F.max("component").alias("last"), F.count(F.lit(1)).alias("m")).where("hub < last").drop("last")
         mixed = cut_lineage(named.join(hubs, "key"))
         work = mixed.groupBy("m").agg(F.sum(F.expr("IF(component <> hub, m, 0)")).alias("pairs"), F.count(F.lit(1)).alias("rows")).agg(F.sum("pairs"), F.sum("rows")).first()
