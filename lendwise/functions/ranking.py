@@ -37,6 +37,13 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     )
 
 
+def next_ids(df: DataFrame, stored: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Number the rows of ``df`` in ``order``, a total order, behind the largest ``key`` of ``stored``."""
+    last = stored.agg(F.coalesce(F.max(key), F.lit(0)).alias("_last")).withColumn("_one", F.lit(1))
+    ranked = global_rank(df, [F.col(c).asc() for c in order], "_n").withColumn("_one", F.lit(1))
+    return ranked.join(F.broadcast(last), "_one").withColumn(key, F.col("_last") + F.col("_n")).drop("_last", "_n", "_one")
+
+
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based position within each ``keys`` group, ordered by ``order``.
 

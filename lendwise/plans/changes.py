@@ -189,5 +189,5 @@ def card_reissue(spark: SparkSession, root: str) -> DataFrame:
 def circulation_batch(spark: SparkSession, root: str) -> DataFrame:
     """Line effects of borrow and return decisions applied together in call order."""
     t = Tables(spark, root)
-    effects, _ = circulation.circulation_batch(t.service_calls, t.borrow_requests, t.return_requests, t.loans, t.books)
-    return effects
+    effects, _, _ = circulation.circulation_batch(t.service_calls, t.borrow_requests, t.return_requests, t.loans, t.books)
+    return effects.select("call_id", "line_no", "action", "book_id", "transaction_id", "event_time", "total_fee")

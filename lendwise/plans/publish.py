@@ -8,13 +8,15 @@ half-written snapshot. Inputs are never overwritten.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwise.functions.ranking import next_ids
 from lendwise.functions.timeutil import DEFAULT_AS_OF
-from lendwise.operators import changes, ingest, members, membership, recommend, reports, validation
-from lendwise.sources.storage import upsert_by_key
+from lendwise.operators import changes, circulation, ingest, members, membership, recommend, reports, validation
+from lendwise.sources.storage import cut_lineage, upsert_by_key
 from lendwise.sources.tables import SCHEMAS, Tables
 
 
@@ -147,26 +149,53 @@ def registration_eligibility(spark: SparkSession, root: str, out: str) -> dict[s
 
 def due_notices(spark: SparkSession, root: str, out: str, as_of: str = DEFAULT_AS_OF) -> dict[str, int]:
     """Append this run's countdown notices to notifications (unread) and write the reminder outbox."""
-    from lendwise.functions.ranking import global_rank
-    from lendwise.operators import circulation
-
     t = Tables(spark, root)
     notices = circulation.due_countdown_notices(t.loans, t.users, t.books, t.notifications, as_of)
-    base = t.notifications.agg(F.coalesce(F.max("notification_id"), F.lit(0)).alias("_b")).withColumn("_one", F.lit(1))
     days = F.when(F.col("type") == "due_countdown_3d", F.lit(3)).otherwise(F.lit(1))
-    rows = (
-        global_rank(notices, [F.col("transaction_id").asc(), F.col("type").asc()], "_n")
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(base), "_one")
-        .select(
-            (F.col("_b") + F.col("_n")).alias("notification_id"),
-            "user_id",
-            F.lit("Due date reminder").alias("title"),
-            F.format_string("'%s' is due in %d day(s), on %s.", F.col("book_title"), days, F.date_format("due_day", "dd/MM/yyyy")).alias("content"),
-            "type",
-            F.lit(False).alias("is_read"),
-            F.lit(as_of).cast("timestamp_ntz").alias("created_at"),
-        )
+    rows = notices.select(
+        "transaction_id",
+        "user_id",
+        F.lit("Due date reminder").alias("title"),
+        F.format_string("'%s' is due in %d day(s), on %s.", F.col("book_title"), days, F.date_format("due_day", "dd/MM/yyyy")).alias("content"),
+        "type",
+        F.lit(False).alias("is_read"),
+        F.lit(as_of).cast("timestamp_ntz").alias("created_at"),
     )
+    rows = next_ids(rows, t.notifications, "notification_id", ["transaction_id", "type"]).select(t.notifications.columns)
     reminders = circulation.due_reminder_outbox(t.loans, t.users, t.books, as_of)
     return publish(spark, {"notifications": t.notifications.unionByName(rows), "reminder_outbox": reminders}, out)
+
+
+def circulation_batch(spark: SparkSession, root: str, out: str) -> dict[str, int]:
+    """Apply borrow and return decisions and write loans, books, both request tables, rejects and notifications."""
+    t = Tables(spark, root)
+    settled = circulation.circulation_batch(t.service_calls, t.borrow_requests, t.return_requests, t.loans, t.books)
+    after = circulation.apply_circulation(*settled, t.loans, t.books, t.borrow_requests, t.return_requests)
+    notices = circulation.loan_notices(after.pop("opened"), after.pop("closed"), t.books)
+    notices = next_ids(notices, t.notifications, "notification_id", ["created_at", "type", "ref_id", "line_no"])
+    return publish(spark, after | {"notifications": t.notifications.unionByName(notices.select(t.notifications.columns))}, out)
+
+
+def request_intake(spark: SparkSession, root: str, out: str) -> dict[str, int]:
+    """Accept borrow, return and sign-up calls: write the request tables with the accepted ones, rejects, and events for the admin feed."""
+    t = Tables(spark, root)
+    calls = t.service_calls
+    asked = calls.select("call_id", "received_at", F.from_json(F.get_json_object("body", "$.isbns"), "array<string>").alias("isbns"))
+    outputs, events, rejects = {}, [], []
+    for kind, intake, table in (
+        ("borrow", circulation.borrow_request_intake(calls, t.users, t.books), t.borrow_requests),
+        ("return", circulation.return_request_intake(calls, t.users, t.loans, t.books), t.return_requests),
+    ):
+        rows = circulation.pending_requests(intake.drop("isbns").join(asked, "call_id")).withColumnRenamed("request_id", "call_id")
+        rows = cut_lineage(next_ids(rows, table, "request_id", ["call_id"]))
+        outputs[f"{kind}_requests"] = table.unionByName(rows.select(table.columns))
+        events.append(rows.select(F.lit(kind).alias("kind"), "request_id", "user_id", "created_at"))
+        rejects.append(intake.where("NOT accepted").select("call_id", F.lit(kind).alias("kind"), "reason"))
+    outcome, accepted = membership.registration_intake(calls, t.registrations)
+    forms = cut_lineage(next_ids(accepted, t.registrations, "request_id", ["call_id"]))
+    outputs["registrations"] = t.registrations.unionByName(forms.select(t.registrations.columns))
+    events.append(forms.select(F.lit("registration").alias("kind"), "request_id", F.lit(None).cast("long").alias("user_id"), "created_at"))
+    rejects.append(outcome.where("NOT accepted").select("call_id", F.lit("registration").alias("kind"), "reason"))
+    outputs["admin_events"] = reduce(DataFrame.unionByName, events)
+    outputs["rejects"] = reduce(DataFrame.unionByName, rejects)
+    return publish(spark, outputs, out)

@@ -7,7 +7,8 @@ every family sees the tables the earlier families produced:
 2. copies: book_create, book_patch, shelve_by_title, book_delete (favorites and comments cascade);
 3. sign-ups and members: registration, payment_webhook, registration_decision,
    user_patch, contact_update, card_assign, card_lock, user_delete;
-4. circulation: borrow_request, return_request, borrow_decision, return_decision;
+4. circulation: borrow_request and return_request, then borrow_decision and return_decision
+   together in call order, so that returned copies can be lent again;
 5. favorites and comments: favorite_toggle, comment;
 6. notifications: derived notices, then notification_read / notifications_read_all.
 
@@ -22,18 +23,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.functions.ranking import global_rank
+from lendwise.functions.ranking import next_ids
 from lendwise.operators import changes, circulation, members, membership
 from lendwise.sources.storage import scratch_path
 from lendwise.sources.tables import SCHEMAS, Tables, with_default_columns_for
 
 
-def _next_ids(df: DataFrame, base_table: DataFrame, key: str, order: list[str]) -> DataFrame:
-    base = base_table.agg(F.coalesce(F.max(key), F.lit(0)).alias("_b")).withColumn("_one", F.lit(1))
-    ranked = global_rank(df, [F.col(c).asc() for c in order], "_n").withColumn("_one", F.lit(1))
-    return ranked.join(F.broadcast(base), "_one").withColumn(key, F.col("_b") + F.col("_n")).drop("_b", "_n", "_one")
-
-
 def replay_write_log(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The next snapshot of every table after all write calls of the log."""
     t = Tables(spark, root)
@@ -60,7 +55,7 @@ def replay_write_log(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     )
     created = with_default_columns_for(created, "books", changes.BOOK_DEFAULTS)
     created = created.drop("book_id")
-    new_books = _next_ids(created, books, "book_id", ["call_id"]).select(*books.columns)
+    new_books = next_ids(created, books, "book_id", ["call_id"]).select(*books.columns)
     books = books.unionByName(new_books)
     books, _ = changes.book_patches(calls, books, locations)
     moved, _ = changes.title_shelving(calls, books, locations)
@@ -71,7 +66,7 @@ def replay_write_log(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     books, favorites = changes.remove_copies(deleted, books, t.favorites)
     # 3. sign-ups and members
     _, accepted_regs = membership.registration_intake(calls, t.registrations)
-    new_regs = _next_ids(accepted_regs, t.registrations, "request_id", ["call_id"]).select(*t.registrations.columns)
+    new_regs = next_ids(accepted_regs, t.registrations, "request_id", ["call_id"]).select(*t.registrations.columns)
     registrations = membership.payment_reconciliation(calls, t.registrations.unionByName(new_regs))
     decisions, new_members = membership.registration_decisions(calls, registrations, t.users)
     decided = decisions.where(F.col("accepted")).groupBy("request_id").agg(F.max_by("request_status", "call_id").alias("_st"))
@@ -90,40 +85,17 @@ def replay_write_log(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     borrow_in = circulation.borrow_request_intake(calls, users, books).join(
         calls.select("call_id", "received_at"), "call_id"
     )
-    new_borrows = _next_ids(circulation.pending_requests(borrow_in), t.borrow_requests, "request_id", ["request_id"])
+    new_borrows = next_ids(circulation.pending_requests(borrow_in), t.borrow_requests, "request_id", ["request_id"])
     borrow_requests = t.borrow_requests.unionByName(new_borrows.select(*t.borrow_requests.columns))
     return_in = circulation.return_request_intake(calls, users, t.loans, books).join(
         calls.select("call_id", "received_at", F.from_json(F.get_json_object("body", "$.isbns"), "array<string>").alias("isbns")), "call_id"
     )
-    new_returns = _next_ids(circulation.pending_requests(return_in), t.return_requests, "request_id", ["request_id"])
+    new_returns = next_ids(circulation.pending_requests(return_in), t.return_requests, "request_id", ["request_id"])
     return_requests = t.return_requests.unionByName(new_returns.select(*t.return_requests.columns))
-    opened, borrow_outcome = circulation.borrow_decision_processing(calls, borrow_requests, books)
-    closed, return_outcome = circulation.return_settlement(calls, return_requests, t.loans, books)
-    new_loans = _next_ids(opened, t.loans, "transaction_id", ["call_id", "line_no"]).select(
-        "transaction_id", "user_id", "book_id", "borrow_date", "due_date",
-        F.lit(None).cast("timestamp_ntz").alias("return_date"), F.lit(None).cast("decimal(12,2)").alias("deposit_amount"),
-        F.lit(0).cast("decimal(12,2)").alias("total_fee"), F.lit(0).cast("decimal(12,2)").alias("refund_amount"),
-        F.lit("ongoing").alias("status"),
-    )
-    loans = t.loans.dropDuplicates(["transaction_id"]).join(
-        closed.select("transaction_id", F.col("return_date").alias("_rd"), F.col("total_fee").alias("_fee")), "transaction_id", "left"
-    ).select(
-        *[
-            F.coalesce("_rd", "return_date").alias("return_date") if c == "return_date"
-            else F.coalesce("_fee", "total_fee").alias("total_fee") if c == "total_fee"
-            else F.when(F.col("_rd").isNotNull(), F.lit("completed")).otherwise(F.col("status")).alias("status") if c == "status"
-            else F.col(c)
-            for c in t.loans.columns
-        ]
-    ).unionByName(new_loans)
-    status_of = opened.select("book_id", "call_id", F.lit("borrowed").alias("_s")).unionByName(
-        closed.select("book_id", "call_id", F.lit("available").alias("_s"))
-    ).groupBy("book_id").agg(F.max_by("_s", "call_id").alias("_s"))
-    books = books.join(status_of, "book_id", "left").withColumn("status", F.coalesce("_s", "status")).drop("_s")
-    b_status = borrow_outcome.where(F.col("accepted")).groupBy("request_id").agg(F.max_by("status", "call_id").alias("_st"))
-    borrow_requests = borrow_requests.join(b_status, "request_id", "left").withColumn("status", F.coalesce("_st", "status")).drop("_st")
-    r_status = return_outcome.where(F.col("accepted")).groupBy("request_id").agg(F.max_by("status", "call_id").alias("_st"))
-    return_requests = return_requests.join(r_status, "request_id", "left").withColumn("status", F.coalesce("_st", "status")).drop("_st")
+    settled = circulation.circulation_batch(calls, borrow_requests, return_requests, t.loans, books)
+    after = circulation.apply_circulation(*settled, t.loans, books, borrow_requests, return_requests)
+    loans, books, opened, closed = (after[name] for name in ("loans", "books", "opened", "closed"))
+    borrow_requests, return_requests = after["borrow_requests"], after["return_requests"]
     # 5. favorites and comments
     actions, favorites, _ = membership.favorite_toggles(calls, favorites, users, books)
     comments, _ = members.comment_posting(calls, users, books)
@@ -134,7 +106,7 @@ def replay_write_log(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     welcomes = new_members.select("request_id", "user_id", F.col("created_at").alias("received_at"))
     liked = actions.where(F.col("action") == "added").join(calls.select("call_id", "received_at"), "call_id")
     notices = circulation.derived_notifications(welcomes, opened, closed, liked, books)
-    notices = _next_ids(notices, t.notifications, "notification_id", ["created_at", "type", "ref_id", "line_no"]).select(
+    notices = next_ids(notices, t.notifications, "notification_id", ["created_at", "type", "ref_id", "line_no"]).select(
         *t.notifications.columns
     )
     notifications, _ = membership.notification_read_marks(calls, t.notifications.unionByName(notices), users)

@@ -364,7 +364,8 @@ def test_circulation_batch_matches_sequential_model(spark, root):
     loans = {}
     for row in load(root, "loans"):
         loans[row["transaction_id"]] = dict(row)
-    next_tid = max(loans) + 1
+    stored = max(loans)
+    next_tid = stored + 1
     breqs = {r["request_id"]: dict(r) for r in load(root, "borrow_requests")}
     rreqs = {r["request_id"]: dict(r) for r in load(root, "return_requests")}
     decided = set()
@@ -375,18 +376,19 @@ def test_circulation_batch_matches_sequential_model(spark, root):
             req = breqs.get(c["request_id"])
             if status not in ("approved", "rejected") or req is None or c["request_id"] in decided:
                 continue
-            decided.add(c["request_id"])
             if status == "rejected" or req["status"] == "approved":
+                decided.add(c["request_id"])
                 continue
             taken = []
             for isbn in req["isbns"]:
-                free = sorted(b for b, v in books.items() if v["isbn"] == isbn and v["status"] == "available" and b not in taken)
+                free = sorted(b for b, v in books.items() if isbn is not None and v["isbn"] == isbn and v["status"] == "available" and b not in taken)
                 if not free:
                     taken = None
                     break
                 taken.append(free[0])
             if taken is None:
                 continue
+            decided.add(c["request_id"])
             for line_no, b in enumerate(taken, 1):
                 books[b]["status"] = "borrowed"
                 loans[next_tid] = {"user_id": req["user_id"], "book_id": b, "status": "ongoing",
@@ -405,17 +407,17 @@ def test_circulation_batch_matches_sequential_model(spark, root):
                 open_loans = sorted(
                     t for t, l in loans.items()
                     if l["status"] == "ongoing" and l["user_id"] == req["user_id"]
-                    and l["book_id"] in books and books[l["book_id"]]["isbn"] == isbn
+                    and isbn is not None and l["book_id"] in books and books[l["book_id"]]["isbn"] == isbn
                 )
                 if not open_loans:
                     continue
                 t = open_loans[0]
                 loans[t]["status"] = "completed"
                 books[loans[t]["book_id"]]["status"] = "available"
-                want.append((c["call_id"], line_no, "closed", loans[t]["book_id"], t))
+                want.append((c["call_id"], line_no, "closed", loans[t]["book_id"], t if t <= stored else None))
     got = changes.circulation_batch(spark, root).collect()
-    got = sorted((r.call_id, r.line_no, r.action, r.book_id, r.transaction_id) for r in got)
-    assert got == sorted(want, key=lambda x: (x[0], x[1], x[2], x[3], x[4] or 0))
+    got = sorted(((r.call_id, r.line_no, r.action, r.book_id, r.transaction_id) for r in got), key=lambda x: x[:2])
+    assert got == sorted(want, key=lambda x: x[:2])
 
 
 SQL_CHECKED = [
