@@ -1,10 +1,12 @@
-"""Reports on how copies are lent: what is overdue, how lending develops, and which titles are short."""
+"""Reports on how copies are lent: what is overdue, how lending develops, which titles are short, and which copies have a wrong status."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendwise.functions.text import strip
+
 LATE_FEE_RATE = 0.1  # share of the copy's price, however long the delay
 
 
@@ -56,3 +58,22 @@ def title_demand(books: DataFrame, loans: DataFrame, borrow_requests: DataFrame,
     none = F.lit(0).cast("bigint")
     joined = owned.join(waiting, "isbn", "full").join(peak, "isbn", "left")
     return joined.select("isbn", *[F.coalesce(c, none).alias(c) for c in ("copies", "available_copies", "waiting_lines", "peak_loans")], "peak_at")
+
+
+def copy_status_conflicts(books: DataFrame, loans: DataFrame) -> DataFrame:
+    """Copies whose status contradicts their ongoing loans, or that are lent out more than once, with the status they should have.
+
+    A lent copy is 'borrowed'. Any other keeps its status in its plain
+    spelling, except that 'borrowed' becomes 'available'; unknown words and
+    NULL are left as they are. ``loans`` holds each loan once.
+    """
+    ongoing = loans.where(F.col("status") == "ongoing").groupBy("book_id").agg(F.count(F.lit(1)).alias("ongoing_loans"))
+    word = F.lower(strip(F.col("status")))
+    correct = (
+        F.when(F.col("ongoing_loans") > 0, "borrowed")
+        .when(word == "borrowed", "available")
+        .when(word.isin("available", "reserved", "maintenance"), word)
+        .otherwise(F.col("status"))
+    )
+    judged = books.select("book_id", "isbn", "status").join(ongoing, "book_id", "left").withColumn("ongoing_loans", F.coalesce("ongoing_loans", F.lit(0).cast("long")))
+    return judged.withColumn("correct_status", correct).where(~F.col("correct_status").eqNullSafe(F.col("status")) | (F.col("ongoing_loans") > 1))

@@ -56,7 +56,8 @@ def isbn_assignment(spark: SparkSession, root: str) -> DataFrame:
         "upload_id", "row_no", F.lit(1).alias("copy_no")
     )
     quantity, _ = ingest.quantity_copies(t.catalog_rows)
-    return ingest.isbn_assignment(catalog.unionByName(quantity.select("upload_id", "row_no", "copy_no")), t.books)
+    copies = catalog.unionByName(quantity.select("upload_id", "row_no", "copy_no"))
+    return ingest.isbn_assignment(copies, ingest.used_isbns(t.catalog_rows, t.books))
 
 
 def catalog_csv_import(spark: SparkSession, root: str) -> DataFrame:

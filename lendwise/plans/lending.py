@@ -25,3 +25,9 @@ def title_demand(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
     """Copies, waiting requests and peak loans per title, to decide what to buy."""
     t = Tables(spark, root)
     return lending.title_demand(t.books, t.distinct_loans, t.borrow_requests, as_of)
+
+
+def copy_status_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Copies whose status contradicts their loans, with the right one."""
+    t = Tables(spark, root)
+    return lending.copy_status_conflicts(t.books, t.distinct_loans)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.ranking import next_ids
 from lendwise.functions.timeutil import DEFAULT_AS_OF
-from lendwise.operators import changes, circulation, ingest, members, membership, recommend, reports, validation
+from lendwise.operators import changes, circulation, lending, members, membership, recommend, reports, validation
+from lendwise.operators.imports import append_imports
 from lendwise.sources.storage import cut_lineage, upsert_by_key
-from lendwise.sources.tables import SCHEMAS, Tables
+from lendwise.sources.tables import SCHEMAS, Tables, field_names, read_if_stored, upgrade_books_snapshot
 
 
 def publish(spark: SparkSession, outputs: dict[str, DataFrame], out: str) -> dict[str, int]:
@@ -71,31 +72,82 @@ def recommendation_refresh(spark: SparkSession, root: str, stored: str | None, o
     none yet); the merged table is written to ``out`` and published only
     when complete.
     """
-    books = Tables(spark, root).books
-    fresh = recommend.recommendation_lists(recommend.similar_titles(books), books)
     current = (
         spark.read.schema(SCHEMAS["book_recommendations"]).parquet(stored)
         if stored
         else spark.createDataFrame([], SCHEMAS["book_recommendations"])
     )
-    return publish(spark, {"book_recommendations": upsert_by_key(current, fresh, ["book_id"])}, out)
+    return publish(spark, {"book_recommendations": refreshed_lists(Tables(spark, root).books, current)}, out)
+
+
+def refreshed_lists(books: DataFrame, current: DataFrame) -> DataFrame:
+    """The stored recommendation lists, with those of ``books`` computed anew."""
+    fresh = recommend.recommendation_lists(recommend.similar_titles(books), books)
+    return upsert_by_key(current, fresh, ["book_id"])
+
+
+def publish_catalog(spark: SparkSession, root: str, outputs: dict[str, DataFrame], out: str) -> dict[str, int]:
+    """Publish ``outputs``, whose ``books`` gained titles, together with recommendations that cover them."""
+    books = cut_lineage(outputs["books"])
+    lists = refreshed_lists(books, read_if_stored(spark, root, "book_recommendations"))
+    return publish(spark, outputs | {"books": books, "book_recommendations": lists}, out)
 
 
 def catalog_import(spark: SparkSession, root: str, out: str) -> dict[str, int]:
-    """Run the catalog import and write new books, categories, locations, rejects and counts."""
+    """Append all uploaded copies: write books, categories, locations, rejects, counts per upload and new recommendations."""
     t = Tables(spark, root)
-    result = ingest.import_catalog(t.catalog_rows, t.categories, t.locations, t.books)
-    return publish(
-        spark,
-        {
-            "new_copies": result.copies,
-            "new_categories": result.new_categories,
-            "new_locations": result.new_locations,
-            "rejects": result.rejects,
-            "admitted_per_upload": result.admitted_per_upload,
-        },
-        out,
-    )
+    return publish_catalog(spark, root, vars(append_imports(t.catalog_rows, t.categories, t.locations, t.books)), out)
+
+
+def book_additions(spark: SparkSession, root: str, out: str) -> dict[str, int]:
+    """Add the copies of accepted book_create calls: write books, rejects and new recommendations."""
+    t = Tables(spark, root)
+    outcome = cut_lineage(changes.book_additions(t.service_calls, t.books, t.locations, t.categories))
+    books = changes.append_additions(t.service_calls, outcome, t.books)
+    return publish_catalog(spark, root, {"books": books, "rejects": outcome.where("NOT accepted").select("call_id", "reason")}, out)
+
+
+def title_shelving(spark: SparkSession, root: str, out: str) -> dict[str, int]:
+    """Shelve waiting copies by title: write books and the refused calls."""
+    t = Tables(spark, root)
+    moved, rejects = changes.title_shelving(t.service_calls, t.books, t.locations)
+    return publish(spark, {"books": changes.shelve_moved(t.books, moved), "rejects": rejects}, out)
+
+
+def _remaining(spark: SparkSession, root: str, outcome: DataFrame) -> dict[str, DataFrame]:
+    """The tables that name copies, without the copies that ``outcome`` marks as deleted."""
+    gone = outcome.where("deleted").select("book_id")
+    names = ("books", "favorites", "comments", "book_recommendations")
+    return {name: read_if_stored(spark, root, name).join(gone, "book_id", "left_anti").select(*field_names(name)) for name in names}
+
+
+def book_deletions(spark: SparkSession, root: str, out: str) -> dict[str, int]:
+    """Delete the copies that book_delete calls name: write books, favorites, comments, recommendations and the outcome per call."""
+    t = Tables(spark, root)
+    outcome = cut_lineage(changes.book_deletions(t.service_calls, t.books, t.loans, t.favorites))
+    return publish(spark, _remaining(spark, root, outcome) | {"deletions": outcome}, out)
+
+
+def unshelved_purge(spark: SparkSession, root: str, out: str) -> dict[str, int]:
+    """Delete copies without a shelf: write the same tables as :func:`book_deletions`, and the deleted copies, whose count is reported."""
+    t = Tables(spark, root)
+    outcome = cut_lineage(changes.unshelved_purge(t.books, t.loans))
+    purged = {"deleted": outcome.where("deleted").select("book_id"), "kept": outcome.where("NOT deleted").select("book_id", "reason")}
+    return publish(spark, _remaining(spark, root, outcome) | purged, out)
+
+
+def schema_upgrade(spark: SparkSession, snapshot: str, out: str) -> dict[str, int]:
+    """Write the books snapshot of an older release in the current layout; the old one stays."""
+    return publish(spark, {"books": upgrade_books_snapshot(spark.read.parquet(snapshot))}, out)
+
+
+def copy_status_reconciliation(spark: SparkSession, root: str, out: str) -> dict[str, int]:
+    """Write books with statuses that agree with the ongoing loans, and the copies that needed a look."""
+    t = Tables(spark, root)
+    found = cut_lineage(lending.copy_status_conflicts(t.books, t.distinct_loans))
+    corrected = t.books.join(found.select("book_id", "correct_status"), "book_id", "left")
+    books = corrected.withColumn("status", F.coalesce("correct_status", "status")).select(*field_names("books"))
+    return publish(spark, {"books": books, "conflicts": found}, out)
 
 
 def change_batch(spark: SparkSession, root: str, out: str) -> dict[str, int]:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lendwise.functions.ranking import next_ids
 from lendwise.operators import changes, circulation, members, membership
 from lendwise.sources.storage import scratch_path
-from lendwise.sources.tables import SCHEMAS, Tables, with_default_columns_for
+from lendwise.sources.tables import SCHEMAS, Tables
 
 
 def replay_write_log(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -44,24 +44,11 @@ def replay_write_log(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "location_id", F.when(F.col("_gone"), F.lit(None).cast("bigint")).otherwise(F.col("location_id"))
     ).drop("_gone")
     # 2. copies
-    created = changes.book_additions(calls, books, locations, t.categories).where(F.col("accepted"))
-    bodies = calls.select("call_id", F.from_json("body", "map<string,string>").alias("m"))
-    created = created.join(bodies, "call_id").select(
-        "call_id",
-        *[
-            changes.typed_field(F.col("m"), f, dt).alias(f)
-            for f, dt in changes.BOOK_PATCH_FIELDS.items()
-        ],
-    )
-    created = with_default_columns_for(created, "books", changes.BOOK_DEFAULTS)
-    created = created.drop("book_id")
-    new_books = next_ids(created, books, "book_id", ["call_id"]).select(*books.columns)
-    books = books.unionByName(new_books)
+    created = changes.book_additions(calls, books, locations, t.categories)
+    books = changes.append_additions(calls, created, books)
     books, _ = changes.book_patches(calls, books, locations)
     moved, _ = changes.title_shelving(calls, books, locations)
-    books = books.join(moved.select("book_id", F.col("location_id").alias("_to")), "book_id", "left").withColumn(
-        "location_id", F.coalesce("_to", "location_id")
-    ).drop("_to").select(*t.books.columns)
+    books = changes.shelve_moved(books, moved)
     deleted = changes.book_deletions(calls, books, t.loans, t.favorites).where(F.col("deleted")).select("book_id")
     books, favorites = changes.remove_copies(deleted, books, t.favorites)
     # 3. sign-ups and members

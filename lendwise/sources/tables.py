@@ -69,6 +69,13 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+def field_names(name: str) -> list[str]:
+    """The columns of a stored table, in storage order."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    return _parse_datatype_string(SCHEMAS[name]).fieldNames()
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a table under a data folder: ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -79,6 +86,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_if_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Scan one library table, or give an empty one where the folder does not hold it yet."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return read_table(spark, root, name)
+    return spark.createDataFrame([], SCHEMAS[name])
+
+
 class Tables:
     """Lazy bundle of the tables under one data folder.
 
