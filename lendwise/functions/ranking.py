@@ -72,3 +72,36 @@ def top_k_within(df: DataFrame, keys: list[str], order: list[Column], k: int, na
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
+
+
+def ordered_within(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """``df`` sorted by ``keys`` and ``order`` and stored, ready for :func:`running`."""
+    stored = cut_lineage(df.orderBy(*keys, *order).withColumn("_mid", F.monotonically_increasing_id()))
+    return stored.withColumn("_part", F.shiftright("_mid", _LOW_BITS))
+
+
+def running(rows: DataFrame, keys: list[str], name: str, value: Column, largest: bool = False, before: bool = False) -> DataFrame:
+    """Add the running sum, or the ``largest`` value so far, of each ``keys`` group; NULLs are skipped.
+
+    ``rows`` come from :func:`ordered_within` with the same keys. ``before``
+    leaves out the row itself. Each range partition of a group is summed on its
+    own and continues from the totals of the partitions before it, so a group
+    with a third of all rows is still spread over many tasks. Without any value
+    so far the result is NULL.
+    """
+    fold = F.max if largest else F.sum
+    valued = rows.withColumn("_value", value)
+    here = Window.partitionBy("_part", *keys).orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = valued.groupBy("_part", *keys).agg(fold("_value").alias("_total")).withColumn("_carried", fold("_total").over(earlier))
+    # Only the first group of a partition can have begun earlier: at most one row per partition of the sort.
+    carried = totals.where("_carried IS NOT NULL").select(
+        F.col("_part").alias("_p"), "_carried", *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
+    )
+    same = F.col("_part") == F.col("_p")
+    for i, k in enumerate(keys):
+        same &= F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    local, base = F.col("_local"), F.col("_carried")
+    whole = F.greatest(local, base) if largest else F.coalesce(local + base, local, base)
+    joined = valued.withColumn("_local", fold("_value").over(here)).join(F.broadcast(carried), same, "left")
+    return joined.select(*rows.columns, whole.alias(name))

@@ -1,10 +1,11 @@
-"""Reports on how copies are lent: what is overdue, how lending develops, which titles are short, and which copies have a wrong status."""
+"""Reports on how copies are lent: what is overdue, how lending develops, which titles are short, and which copies and cards have a wrong status."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendwise.functions.ranking import ordered_within, running
 from lendwise.functions.text import strip
 
 LATE_FEE_RATE = 0.1  # share of the copy's price, however long the delay
@@ -53,7 +54,7 @@ def title_demand(books: DataFrame, loans: DataFrame, borrow_requests: DataFrame,
     # One row per title and moment, so that a loan ending as another begins cancels out.
     steps = spans.select("isbn", F.explode(F.array(F.struct(F.col("borrow_date").alias("at"), F.lit(1).alias("step")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("step")))).alias("e"))
     moments = steps.groupBy("isbn", "e.at").agg(F.sum("e.step").alias("step"))
-    under_way = moments.withColumn("n", F.sum("step").over(Window.partitionBy("isbn").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)))
+    under_way = running(ordered_within(moments, ["isbn"], ["at"]), ["isbn"], "n", F.col("step"))
     peak = under_way.groupBy("isbn").agg(F.max("n").alias("peak_loans"), F.min_by("at", F.struct(-F.col("n"), F.col("at"))).alias("peak_at"))
     none = F.lit(0).cast("bigint")
     joined = owned.join(waiting, "isbn", "full").join(peak, "isbn", "left")
@@ -77,3 +78,20 @@ def copy_status_conflicts(books: DataFrame, loans: DataFrame) -> DataFrame:
     )
     judged = books.select("book_id", "isbn", "status").join(ongoing, "book_id", "left").withColumn("ongoing_loans", F.coalesce("ongoing_loans", F.lit(0).cast("long")))
     return judged.withColumn("correct_status", correct).where(~F.col("correct_status").eqNullSafe(F.col("status")) | (F.col("ongoing_loans") > 1))
+
+
+def card_stock_conflicts(cards: DataFrame, users: DataFrame) -> DataFrame:
+    """Cards whose stored status contradicts who holds them, with the status they should have.
+
+    A card that any member holds is 'assigned'. Any other keeps its status, in
+    its plain spelling where that is 'available' or 'assigned'. Cards with
+    several holders, and assigned cards with none, are listed for a look even
+    when their status stays.
+    """
+    held = users.where("nfc_tag_id IS NOT NULL").groupBy(F.col("nfc_tag_id").alias("nfc_serial")).agg(F.count(F.lit(1)).alias("holders"))
+    word = F.lower(strip(F.col("status")))
+    correct = F.when(F.col("holders") > 0, "assigned").when(word.isin("available", "assigned"), word).otherwise(F.col("status"))
+    judged = cards.select("tag_id", "nfc_serial", "status").join(held, "nfc_serial", "left").fillna(0, ["holders"]).withColumn("correct_status", correct)
+    unheld = (F.col("holders") == 0) & (F.col("correct_status") == "assigned")
+    listed = ~F.col("correct_status").eqNullSafe(F.col("status")) | (F.col("holders") > 1) | F.coalesce(unheld, F.lit(False))
+    return judged.where(listed).select("tag_id", "nfc_serial", "status", "holders", "correct_status")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.functions.timeutil import DEFAULT_AS_OF
-from lendwise.operators import lending
+from lendwise.operators import lending, service_log
 from lendwise.sources.tables import Tables
 
 
@@ -31,3 +31,14 @@ def copy_status_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Copies whose status contradicts their loans, with the right one."""
     t = Tables(spark, root)
     return lending.copy_status_conflicts(t.books, t.distinct_loans)
+
+
+def card_stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Cards whose status contradicts who holds them, with the right one."""
+    t = Tables(spark, root)
+    return lending.card_stock_conflicts(t.nfc_inventory, t.users)
+
+
+def service_log_cleaning(spark: SparkSession, root: str, seconds: int = 30) -> DataFrame:
+    """The calls that are no retries, each with the number of its retries."""
+    return service_log.count_retries(*service_log.split_retries(Tables(spark, root).service_calls, seconds))

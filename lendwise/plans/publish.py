@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.ranking import next_ids
 from lendwise.functions.timeutil import DEFAULT_AS_OF
-from lendwise.operators import changes, circulation, lending, members, membership, recommend, reports, validation
+from lendwise.operators import changes, circulation, lending, members, membership, recommend, reports, service_log, validation
 from lendwise.operators.imports import append_imports
 from lendwise.sources.storage import cut_lineage, upsert_by_key
 from lendwise.sources.tables import SCHEMAS, Tables, field_names, read_if_stored, upgrade_books_snapshot
@@ -150,6 +150,21 @@ def copy_status_reconciliation(spark: SparkSession, root: str, out: str) -> dict
     return publish(spark, {"books": books, "conflicts": found}, out)
 
 
+def card_stock_reconciliation(spark: SparkSession, root: str, out: str) -> dict[str, int]:
+    """Write the card stock with statuses that agree with who holds the cards, and the cards that needed a look."""
+    t = Tables(spark, root)
+    found = cut_lineage(lending.card_stock_conflicts(t.nfc_inventory, t.users))
+    corrected = t.nfc_inventory.join(found.select("tag_id", "correct_status"), "tag_id", "left")
+    cards = corrected.withColumn("status", F.coalesce("correct_status", "status")).select(*field_names("nfc_inventory"))
+    return publish(spark, {"nfc_inventory": cards, "conflicts": found}, out)
+
+
+def service_log_cleaning(spark: SparkSession, root: str, out: str, seconds: int = 30) -> dict[str, int]:
+    """Write the service log without client retries, and the retries with the call that each repeats."""
+    originals, retries = service_log.split_retries(Tables(spark, root).service_calls, seconds)
+    return publish(spark, {"service_calls": originals, "retries": retries}, out)
+
+
 def change_batch(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     """Apply the per-family change batches that produce snapshots and rejects, and write them all."""
     t = Tables(spark, root)

@@ -9,6 +9,7 @@ import duckdb
 TABLES = [
     "categories", "locations", "books", "users", "loans", "borrow_requests", "return_requests",
     "registrations", "catalog_rows", "favorites", "notifications", "service_calls",
+    "nfc_inventory",
 ]
 
 

@@ -10,7 +10,7 @@ from lendwise.plans import lending
 from lendwise.plans.oracles import reference_sql
 
 
-@pytest.mark.parametrize("name", ["monthly_circulation", "title_demand", "copy_status_reconciliation"])
+@pytest.mark.parametrize("name", ["monthly_circulation", "title_demand", "copy_status_reconciliation", "card_stock_reconciliation", "service_log_cleaning"])
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_reports_match_sql(spark, name, data):
     root = os.path.join(os.environ["TEST_DATA_DIR"], data)

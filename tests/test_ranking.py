@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lendwise.functions.ranking import global_rank, rank_within, top_k_within
+from lendwise.functions.ranking import global_rank, ordered_within, rank_within, running, top_k_within
 from lendwise.sources.tables import append_rows
 
 
@@ -42,6 +42,25 @@ def test_top_k_within_keeps_k_per_group(spark):
     assert all(len(v) == 3 for v in per.values())
 
 
+def test_running_totals_equal_window_functions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = sample(spark)
+        rows = ordered_within(df, ["g"], ["id"])
+        # The group with half of all rows lies in several partitions.
+        assert rows.where("g = 1").select("_part").distinct().count() > 2
+        rows = running(rows, ["g"], "total", F.col("t"))
+        rows = running(rows, ["g"], "total_before", F.col("t"), before=True)
+        rows = running(rows, ["g"], "last_nine", F.when(F.col("t") == 9, F.struct("id", "t")), largest=True)
+        got = {r.id: (r.total, r.total_before, r.last_nine and r.last_nine.id) for r in rows.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    w = Window.partitionBy("g").orderBy("id")
+    nine = F.max(F.when(F.col("t") == 9, F.col("id"))).over(w)
+    before = F.sum("t").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    assert got == {r.id: (r.a, r.b, r.c) for r in df.select("id", F.sum("t").over(w).alias("a"), before.alias("b"), nine.alias("c")).collect()}
+
+
 def test_append_rows_numbers_after_the_maximum(spark):
     # Made-up categories for the test.
     table = spark.createDataFrame([(4, "A", None), (9, "B", "x")], "category_id bigint, name string, description string")
