@@ -1,9 +1,9 @@
-"""Property tests: round-based and parity-based batch rules equal processing the calls one by one."""
+"""Property tests: batches of borrow calls and favorite toggles equal processing the calls one by one."""
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from lendwise.operators.circulation import allocate_requests
+from lendwise.operators.timeline import play_calls
 
 ISBNS = ["A", "B", "C"]
 
@@ -27,13 +27,15 @@ def sequential(reqs, stock):
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(reqs=requests, stock=stocks, parts=st.integers(min_value=1, max_value=5))
-def test_rounds_match_sequential_allocation(spark, reqs, stock, parts):
-    demand_rows = [
-        (call_id, isbn, lines.count(isbn)) for call_id, lines in enumerate(reqs, 1) for isbn in set(lines)
-    ]
-    demand = spark.createDataFrame(demand_rows, "call_id bigint, isbn string, qty bigint").repartition(parts)
-    stock_df = spark.createDataFrame(list(stock.items()), "isbn string, stock bigint")
-    got = {r.call_id: r.ok for r in allocate_requests(demand, stock_df).collect()}
+def test_borrow_calls_match_sequential_allocation(spark, reqs, stock, parts):
+    calls = [(call_id, call_id, 1, lines) for call_id, lines in enumerate(reqs, 1)]
+    borrows = spark.createDataFrame(calls, "call_id bigint, request_id bigint, user_id bigint, isbns array<string>").repartition(parts)
+    titles = [isbn for isbn, copies in stock.items() for _ in range(copies)]
+    copies = spark.createDataFrame(list(enumerate(titles)), "book_id bigint, isbn string")
+    loans = spark.createDataFrame([], "transaction_id bigint, user_id bigint, book_id bigint, isbn string")
+    opened = [r for r in play_calls(borrows, borrows.limit(0), copies, loans).collect() if r.action == "opened"]
+    assert len({r.book_id for r in opened}) == len(opened) == sum(len(reqs[c - 1]) for c in {r.call_id for r in opened})
+    got = {call_id: call_id in {r.call_id for r in opened} for call_id in range(1, len(reqs) + 1)}
     want = sequential(reqs, stock)
     assert got == want
     used = {i: sum(lines.count(i) for c, lines in enumerate(reqs, 1) if got[c]) for i in ISBNS}
