@@ -35,7 +35,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and a digest of the strict formats, and all spans."""
     found = personal_data.personal_data(table(spark, folder, "documents"))
-    counts = [F.size(F.filter("strict", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
+    kinds = F.transform("strict", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
     digest = F.sha2(personal_data.span_text("strict").cast("binary"), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), personal_data.span_text("spans").alias("spans"))
 

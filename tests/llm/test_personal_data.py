@@ -1,8 +1,10 @@
+import hashlib
 import random
 import re
 
 from corpus import prose
 
+from lendwise.llm.jobs import personal_data_spans
 from lendwise.llm.personal_data import KINDS, contexts, luhn, mask_personal_data, personal_data, strict_spans
 
 # All identifiers here are made up for the test.
@@ -33,6 +35,15 @@ def test_strict_spans_equal_plain_patterns():
         assert strict_spans(t) == plain(t), t
 
 
+def test_counts_per_kind_of_texts_with_several_identifiers(spark, tmp_path):
+    texts = ["a@b.co c@d.co e@f.co 1.2.3.4 5.6.7.8", "1.2.3.4 +1 202 555 0100 +1 202 555 0101", "4111 1111 1111 1111", None, f"{'0' * 5000}.1.2.3"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in personal_data_spans(spark, str(tmp_path)).collect():
+        spans = plain(texts[row.doc_id] or "") if row.doc_id < 4 else [(1, 0, 5006)]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(s[0] == k for s in spans) for k in range(4)]
+        assert row.base_sha256 == hashlib.sha256(",".join(f"{KINDS[k]}:{s}:{e}" for k, s, e in spans).encode()).hexdigest()
+
+
 def test_luhn():
     assert luhn("4111111111111111") and not luhn("4111111111111112")
 
