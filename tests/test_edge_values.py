@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from lendwise.operators import circulation, ingest, membership
+from lendwise.operators.timeline import play_calls
 
 CALL = "call_id long, received_at timestamp_ntz, kind string, user_id long, book_id long, request_id long, body string"
 NOW = datetime(2025, 6, 1)
@@ -43,9 +44,11 @@ def test_payment_codes_must_be_equal(spark):
 
 def test_long_chain_of_dependent_calls_is_decided(spark):
     n = 25
-    demand = spark.createDataFrame([(i, f"b{i + d}", 1) for i in range(n) for d in (0, 1)], "call_id long, isbn string, qty long")
-    stock = spark.createDataFrame([(f"b{i}", 1) for i in range(n + 1)], "isbn string, stock long")
-    got = {r.call_id: r.ok for r in circulation.allocate_requests(demand, stock).collect()}
+    borrows = spark.createDataFrame([(i, i, 1, [f"b{i}", f"b{i + 1}"]) for i in range(n)], "call_id long, request_id long, user_id long, isbns array<string>")
+    copies = spark.createDataFrame([(i, f"b{i}") for i in range(n + 1)], "book_id long, isbn string")
+    loans = spark.createDataFrame([], "transaction_id long, user_id long, book_id long, isbn string")
+    opened = {r.call_id for r in play_calls(borrows, borrows.limit(0), copies, loans).collect() if r.action == "opened"}
+    got = {i: i in opened for i in range(n)}
     assert got == {i: i % 2 == 0 for i in range(n)}
 
 
