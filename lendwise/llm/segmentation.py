@@ -28,6 +28,8 @@ from lendwise.sources.shipping import ship_library
 
 #: Alternatives of a word that are less likely than this count as none.
 LEAST = 1e-9
+#: So many pieces are passed on at a time.
+_HELD = 1 << 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -339,6 +341,8 @@ def sample_segmentations(v: Vocabulary, column: pa.Array, keys: np.ndarray, k: i
             inclusion = -np.expm1(-np.exp(np.minimum(total - scores[k], 700)))
             for r in np.flatnonzero(scores[rank] > -np.inf).tolist():
                 yield Segmentation(texts.first + r, rank + 1, pieces[cuts[r] : cuts[r + 1]], float(total[r]), float(inclusion[r]))
+        # Only one lattice is held at a time.
+        lattice = edges = parts = pools = pool = chosen = copy = None
 
 
 def decode(v: Vocabulary, segmentations: list[np.ndarray]) -> list[bytes]:
@@ -380,7 +384,7 @@ def encode_samples(docs: DataFrame, model: bytes, id_col: str = "doc_id", text:
             for s in sample_segmentations(v, texts, keys, k):
                 out.append(s)
                 size += len(s.pieces)
-                if size > 1 << 21:
+                if size > _HELD:
                     yield rows()
                     out, size = [], 0
             if out:

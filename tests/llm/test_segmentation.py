@@ -1,5 +1,6 @@
 import math
 import os
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,9 @@ import pyarrow as pa
 import pytest
 from corpus import prose
 
+from lendwise.llm import segmentation
 from lendwise.llm.segmentation import decode, encode_samples, load_vocabulary, sample_segmentations
+from lendwise.llm.words import text_slices
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 pytestmark = pytest.mark.skipif(not os.path.exists(MODEL), reason="no tokenizer files")
@@ -73,3 +76,21 @@ def test_round_trip_of_odd_texts(spark):
     assert {r.doc_id for r in rows} == {*range(10), None}
     assert encode_samples(df.limit(0), model).collect() == []
     assert sorted(map(str, rows)) == sorted(map(str, encode_samples(df.repartition(5), model, k=3).collect()))
+
+
+def test_one_lattice_is_held_at_a_time(monkeypatch):
+    held, alive = [], []
+
+    class Watched(segmentation.Lattice):
+        def __init__(self, *rest):
+            alive.append(sum(x() is not None for x in held))
+            held.append(weakref.ref(self))
+            super().__init__(*rest)
+
+    monkeypatch.setattr(segmentation, "Lattice", Watched)
+    monkeypatch.setattr(segmentation, "text_slices", lambda column: text_slices(column, 20))
+    texts = pa.array(["a first short text", "and a second one", "then a third text"]).cast(pa.binary())
+    with open(MODEL, "rb") as f:
+        v = load_vocabulary(f.read())
+    assert len(list(sample_segmentations(v, texts, np.arange(3, dtype=np.uint64), 2))) == 6
+    assert alive == [0, 0, 0]
