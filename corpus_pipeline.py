@@ -27,7 +27,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any benchmark item."""
     leaks = templates.find_leaks(docs, jobs.table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # A stored table has a known size, so texts are not shuffled to meet a few ids.
+    return docs.join(cut_lineage(leaks.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

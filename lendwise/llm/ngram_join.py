@@ -34,8 +34,6 @@ LARGEST_GROUPS = 10_000
 #: Size of the bitmaps that rule out most pairs before whole sets are compared.
 BITMAP_LONGS = 8
 _CHUNK = 1 << 12
-#: So many shingles are passed on at a time.
-_HELD = 1 << 21
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -83,20 +81,18 @@ def _survey(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(survey, "id long, n long, mark binary, bits array<bigint>, chunk int, counts array<bigint>")
 
 
-def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
-    """The shingles of every document."""
+def _judge(pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Whether the texts ``s`` and ``t`` of each pair ``a``, ``b`` are similar enough, by their whole sets."""
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first, held, sets = 0, 0, []
-            for row, shingles in shingle_sets(batch.column(1), size):
-                sets.append(shingles.view(np.int64))
-                held += len(shingles)
-                if held > _HELD or row == batch.num_rows - 1:
-                    yield pa.RecordBatch.from_arrays([batch.column(0)[first : row + 1], _lists(sets, np.int64)], ["id", "shingles"])
-                    first, held, sets = row + 1, 0, []
+            linked = []
+            for (_, s), (_, t) in zip(shingle_sets(batch.column("s"), size), shingle_sets(batch.column("t"), size), strict=True):
+                common = np.intersect1d(s, t, assume_unique=True).size
+                linked.append(common * (100 + percent) >= (s.size + t.size) * percent)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
-    return docs.mapInArrow(whole, "id long, shingles array<bigint>")
+    return pairs.select("a", "b", "s", "t").mapInArrow(judge, "a long, b long, linked boolean")
 
 
 def _frequencies(survey: DataFrame) -> np.ndarray:
@@ -218,10 +214,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "
         pairs = pairs.join(profile("a", "m", "s"), "a").join(profile("b", "n", "t"), "b")
         pairs = cut_lineage(pairs.where(apart * (100 + percent) <= (F.col("m") + F.col("n")) * (100 - percent)).select("a", "b").distinct())
         ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        near = _whole_sets(docs.join(ends, "id", "left_semi"), size)
-        both = pairs.join(near.select(F.col("id").alias("a"), F.col("shingles").alias("s")), "a").join(near.select(F.col("id").alias("b"), F.col("shingles").alias("t")), "b")
-        common = F.size(F.array_intersect("s", "t"))
-        found = cut_lineage(both.select("a", "b", (common * (100 + percent) >= (F.size("s") + F.size("t")) * percent).alias("linked")))
+        # Texts are sent, not their sets: shingle hashes take several times the room.
+        near = docs.join(ends, "id", "left_semi")
+        both = pairs.join(near.select(F.col("id").alias("a"), F.col("text").alias("s")), "a").join(near.select(F.col("id").alias("b"), F.col("text").alias("t")), "b")
+        found = cut_lineage(_judge(both, size, percent))
         release(mixed, pairs)
         judged.append(found)
         tested = found if tested is None else tested.union(found)
@@ -238,8 +234,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "
 
 def keep_first_of_groups(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose id names their group, and rows without an id; repeated rows stay once."""
-    dropped = groups.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct()
-    repeated = groups.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col)
-    first = docs.join(dropped, id_col, "left_anti")
-    once = first.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
-    return first.join(repeated, id_col, "left_anti").unionByName(once).select(docs.columns)
+    # Stored tables have a known size: all documents are shuffled once at most, and not to meet a few repeated ids.
+    dropped = cut_lineage(groups.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct())
+    repeated = cut_lineage(groups.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col))
+    once = docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
+    return docs.join(repeated, id_col, "left_anti").unionByName(once).join(dropped, id_col, "left_anti").select(docs.columns)

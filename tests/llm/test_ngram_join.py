@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from corpus import edited, prose
 
-from lendwise.llm.ngram_join import near_duplicate_groups, prefix_signatures
+from lendwise.llm.ngram_join import keep_first_of_groups, near_duplicate_groups, prefix_signatures
 from lendwise.llm.words import mix, shingle_sets
 
 
@@ -85,3 +85,18 @@ def test_shingle_sizes_of_slices():
     texts = ["a b c d e", None, "", "A b C d e f", "  x ", "y"]
     column = pa.array(["cut", *texts, "cut"]).slice(1, len(texts))
     assert [len(s) for _, s in shingle_sets(column, 4)] == [2, 0, 0, 3, 1, 1]
+
+
+def test_documents_are_shuffled_once_to_drop_near_copies(spark, tmp_path):
+    spark.range(20000).selectExpr("id % 19999 AS doc_id", "concat('text ', id % 19999) AS text").write.parquet(f"{tmp_path}/docs")
+    spark.range(20000).selectExpr("id % 19999 AS doc_id", "id % 19999 DIV 2 * 2 AS component_id").write.parquet(f"{tmp_path}/groups")
+    docs, groups = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("docs", "groups"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        kept = keep_first_of_groups(docs, groups)
+        # One for all documents, one for the few rows that repeat an id.
+        assert kept._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 2
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 19999, 2))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
